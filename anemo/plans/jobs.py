@@ -61,15 +61,16 @@ def hourly_summary_job(spark: SparkSession, archive_root: str, now: datetime,
     return rows
 
 
-def backfill_job(spark: SparkSession, archive_root: str, serving: DataFrame,
-                 serving_path: str) -> DataFrame:
+def backfill_job(spark: SparkSession, archive_root: str, serving_path: str) -> DataFrame:
     """Summarise every archive file in one job; append only hours the serving table lacks.
 
-    ``serving`` is the current table.  Returns the rows appended; a rerun
-    right after appends nothing.
+    The rows to add are checkpointed before the append, which cuts their
+    lineage from the serving files they were checked against.  Returns the
+    rows appended; a rerun right after appends nothing.
     """
     configure(spark)
-    rows = new_hours(hourly_summary(read_archive(spark, archive_root)), serving)
+    serving = spark.read.parquet(serving_path)
+    rows = new_hours(hourly_summary(read_archive(spark, archive_root)), serving).checkpoint()
     rows.write.mode("append").parquet(serving_path)
     return rows
 
