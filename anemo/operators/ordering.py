@@ -2,9 +2,11 @@
 
 A plain ``Window.partitionBy(device_id).orderBy(...)`` sorts a device's
 whole history in one task, and telemetry fleets have relays and gateways that
-carry a large share of all rows.  The helpers here range-partition on the
-full sort key instead, so a hot key is split over many tasks, and stitch the
-pieces together with a small per-piece summary.
+carry a large share of all rows.  The helpers here cut each key's ordered
+rows into pieces by a bucket of the leading sort column (an hour of time by
+default), number rows within each piece, and stitch the pieces together with
+a small per-piece summary.  Pieces come from the data alone, so a recomputed
+task after an executor loss lands every row in the same piece again.
 
 ``interval_join`` matches instants to the intervals of a small table
 (commands, model versions, boots).  It broadcasts the interval side only after
@@ -18,8 +20,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from anemo.session import shuffle_partitions
+# Width of the default piece of a time-ordered key: one hour, in microseconds.
+PIECE_MICROS = 3_600_000_000
 
 # Interval tables up to this many rows are broadcast to every task.
 BROADCAST_INTERVALS_MAX_ROWS = 200_000
@@ -28,6 +32,20 @@ BROADCAST_INTERVALS_MAX_ROWS = 200_000
 INTERVAL_BUCKET_SECONDS = 86_400
 
 
+def default_bucket(df: DataFrame, column: str | Column) -> Column:
+    """Bucket of a leading sort column: its hour for times, its whole part for numbers."""
+    c = F.col(column) if isinstance(column, str) else column
+    if isinstance(column, str):
+        dtype = df.schema[column].dataType
+        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+            return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(PIECE_MICROS))
+        if isinstance(dtype, T.DateType):
+            return F.unix_date(c)
+        if isinstance(dtype, T.NumericType):
+            return F.floor(c)
+    return F.lit(0)
+
+
 def sequence_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -35,6 +53,7 @@ def sequence_rows(
     pos_col: str = "pos",
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``pos``, the 0-based position of each row within its key in ``order``.
 
@@ -43,18 +62,17 @@ def sequence_rows(
     key, and for every column in ``following`` a ``next_<name>`` column holds
     its value on the next row (null at the ends).
 
-    Rows are range-partitioned on ``keys + order``, numbered within each
-    (key, partition) piece, and offset by the row counts of the key's earlier
-    pieces; the first and last rows of neighbouring pieces supply the values
+    ``bucket`` must not decrease along ``order`` (default: the hour, or the
+    whole part, of the first order column).  Rows are numbered within each
+    (key, bucket) piece and offset by the row counts of the key's earlier
+    pieces; the last and first rows of neighbouring pieces supply the values
     across piece borders.  Rows equal in every order column get distinct,
     interchangeable positions.
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    n = max(shuffle_partitions(df.sparkSession), 1)
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols).withColumn(
-        "_piece", F.spark_partition_id()
-    )
+    piece = bucket if bucket is not None else default_bucket(df, order[0])
+    ranged = df.withColumn("_piece", piece)
     w = Window.partitionBy(*keys, "_piece").orderBy(*order_cols)
     local = ranged.withColumn("_local", F.row_number().over(w) - 1).withColumn(
         "_size", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_piece"))

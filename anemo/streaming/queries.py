@@ -102,8 +102,12 @@ TILE_STATE = T.StructType([
 _HOUR_US = 3_600_000_000
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+def _float(v):
+    return None if v is None or pd.isna(v) else float(v)
+
+
+def _int(v):
+    return None if v is None or pd.isna(v) else int(v)
 
 
 def _update_tile(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -129,9 +133,9 @@ def _update_tile(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         cand = (int(last["t"]), int(last["sequence_number"]), int(last["partition_id"]))
         if latest is None or cand > (latest["t"], latest["seq"], latest["part"]):
             latest = {"t": cand[0], "seq": cand[1], "part": cand[2],
-                      "temp_out": _none(last["temp_out"]), "hum_out": _none(last["hum_out"]),
-                      "abs_pres": _none(last["abs_pres"]), "wind_avg": _none(last["wind_avg"]),
-                      "wind_gust": _none(last["wind_gust"]), "rain_total": _none(last["rain_total"])}
+                      "temp_out": _float(last["temp_out"]), "hum_out": _int(last["hum_out"]),
+                      "abs_pres": _float(last["abs_pres"]), "wind_avg": _float(last["wind_avg"]),
+                      "wind_gust": _float(last["wind_gust"]), "rain_total": _float(last["rain_total"])}
         rained = pdf[pdf["rain_total"].notna()]
         window.extend(zip(rained["t"].astype("int64").tolist(), rained["rain_total"].astype(float).tolist()))
         lo = latest["t"] - _HOUR_US
