@@ -23,7 +23,7 @@ from anemo.functions.columns import (
     temperature_alert,
     wind_kph,
 )
-from anemo.operators.ordering import interval_join, sequence_rows
+from anemo.operators.ordering import BROADCAST_INTERVALS_MAX_ROWS, interval_join, sequence_rows
 from anemo.schemas import BODY_FIELDS, RAW_MEASURES
 
 # Reasons a reading is not sent, tested in this order.
@@ -134,15 +134,18 @@ def command_switch_periods(commands: DataFrame) -> DataFrame:
     )
 
 
-def gate_readings(raw: DataFrame, commands: DataFrame) -> DataFrame:
+def gate_readings(raw: DataFrame, commands: DataFrame,
+                  max_broadcast_rows: int = BROADCAST_INTERVALS_MAX_ROWS) -> DataFrame:
     """Drop readings taken while their device was switched off by a stop command.
 
     A command in the same second as a reading already applies to it.  The
-    readings meet the (small) switch-period table in an interval anti-join.
+    readings meet the switch-period table in an interval anti-join, broadcast
+    when it has at most ``max_broadcast_rows`` rows.
     """
     periods = command_switch_periods(commands)
     return interval_join(
-        raw, periods, "idx", "stopped_at", "resumed_at", keys=["device_id"], how="left_anti"
+        raw, periods, "idx", "stopped_at", "resumed_at", keys=["device_id"], how="left_anti",
+        max_broadcast_rows=max_broadcast_rows,
     )
 
 
