@@ -9,14 +9,16 @@ a small per-piece summary.  Pieces come from the data alone, so a recomputed
 task after an executor loss lands every row in the same piece again.
 
 ``interval_join`` matches instants to the intervals of a small table
-(commands, model versions, boots).  It broadcasts the interval side only after
-counting it, and otherwise joins on time buckets, so neither side is ever
-collected whole into one task.
+(commands, model versions, boots).  The interval side is broadcast only
+behind a size check (the planner's estimate and adaptive execution's run-time
+size, or an explicit row count), and otherwise joined on keys and time
+buckets, so neither side is ever collected whole into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,7 +134,7 @@ def interval_join(
     end_col: str,
     keys: Sequence[str] = (),
     how: str = "left",
-    max_broadcast_rows: int = BROADCAST_INTERVALS_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
     bucket_seconds: int = INTERVAL_BUCKET_SECONDS,
 ) -> DataFrame:
     """Join each point to the intervals with ``start <= time < end``.
@@ -140,43 +142,42 @@ def interval_join(
     A null ``end`` is open-ended.  ``keys`` must also match exactly.  ``how``
     is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-    The interval side is counted first: small tables are broadcast, so the
-    points are never shuffled; larger ones are exploded into time buckets and
-    joined on ``keys`` plus the bucket, which spreads a hot key over its
-    buckets.  Open intervals are clamped to the last point time for bucketing.
+    Strategies:
+
+    * keyed, ``max_broadcast_rows`` None: an equi-join on ``keys`` with the
+      range as a join condition.  The planner broadcasts the interval side
+      when its size estimate is under the broadcast threshold, and adaptive
+      execution re-checks the real size at run time and splits skewed keys.
+    * ``max_broadcast_rows`` given (always for an unkeyed join): the
+      interval side is counted; up to that many rows it is broadcast, so the
+      points are never shuffled.
+    * beyond that count: intervals are exploded into time buckets and
+      joined on ``keys`` plus the bucket, which spreads a hot key over its
+      buckets.  Open intervals are clamped to the last point time.
     """
     keys = list(keys)
     t = F.col(f"_p.{time_col}")
     s = F.col(f"_i.{start_col}")
     e = F.col(f"_i.{end_col}")
     in_range = (t >= s) & (e.isNull() | (t < e))
+    key_match = [F.col(f"_p.{k}") == F.col(f"_i.{k}") for k in keys]
     p = points.alias("_p")
-    size = intervals.count()
-    if size <= max_broadcast_rows:
-        cond = in_range
-        for k in keys:
-            cond = cond & (F.col(f"_p.{k}") == F.col(f"_i.{k}"))
-        joined = p.join(F.broadcast(intervals.alias("_i")), cond, how)
+    if keys and max_broadcast_rows is None:
+        joined = p.join(intervals.alias("_i"), reduce(lambda a, b: a & b, key_match, in_range), how)
+    elif intervals.count() <= (BROADCAST_INTERVALS_MAX_ROWS if max_broadcast_rows is None else max_broadcast_rows):
+        joined = p.join(F.broadcast(intervals.alias("_i")), reduce(lambda a, b: a & b, key_match, in_range), how)
     else:
         last = points.agg(F.max(time_col)).first()[0]
         sec = F.lit(int(bucket_seconds))
+        first_bucket = F.floor(F.unix_seconds(F.col(start_col)) / sec)
+        last_bucket = F.floor(
+            F.unix_seconds(F.coalesce(F.col(end_col), F.lit(last).cast("timestamp"))) / sec
+        )
         iv = intervals.withColumn(
-            "_bucket",
-            F.explode(
-                F.sequence(
-                    F.floor(F.unix_seconds(F.col(start_col)) / sec),
-                    F.floor(
-                        F.unix_seconds(
-                            F.coalesce(F.col(end_col), F.lit(last).cast("timestamp"))
-                        ) / sec
-                    ),
-                )
-            ),
+            "_bucket", F.explode(F.sequence(first_bucket, F.greatest(first_bucket, last_bucket)))
         ).alias("_i")
         p = points.withColumn("_bucket", F.floor(F.unix_seconds(F.col(time_col)) / sec)).alias("_p")
-        cond = in_range & (F.col("_p._bucket") == F.col("_i._bucket"))
-        for k in keys:
-            cond = cond & (F.col(f"_p.{k}") == F.col(f"_i.{k}"))
+        cond = reduce(lambda a, b: a & b, key_match, in_range & (F.col("_p._bucket") == F.col("_i._bucket")))
         joined = p.join(iv, cond, how)
         if how in ("left_semi", "left_anti"):
             joined = joined.drop("_bucket")

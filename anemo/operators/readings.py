@@ -23,7 +23,7 @@ from anemo.functions.columns import (
     temperature_alert,
     wind_kph,
 )
-from anemo.operators.ordering import BROADCAST_INTERVALS_MAX_ROWS, interval_join, sequence_rows
+from anemo.operators.ordering import interval_join, sequence_rows
 from anemo.schemas import BODY_FIELDS, RAW_MEASURES
 
 # Reasons a reading is not sent, tested in this order.
@@ -47,9 +47,20 @@ def rejection_reason() -> Column:
     )
 
 
+def is_valid() -> Column:
+    """Connection flag exactly false and all nine measures present.
+
+    Written as a plain conjunction of comparisons and null checks, so the
+    Parquet scan receives it as pushed filters.
+    """
+    checks = [F.col("status").isNotNull(), F.col("status.lost_connection") == F.lit(False)]
+    checks += [F.col(m).isNotNull() for m in RAW_MEASURES]
+    return reduce(lambda a, b: a & b, checks)
+
+
 def valid_readings(raw: DataFrame) -> DataFrame:
     """Readings whose connection flag is exactly false and whose measures are all present."""
-    return raw.where(rejection_reason().isNull())
+    return raw.where(is_valid())
 
 
 def rejected_readings(raw: DataFrame) -> DataFrame:
@@ -134,13 +145,13 @@ def command_switch_periods(commands: DataFrame) -> DataFrame:
     )
 
 
-def gate_readings(raw: DataFrame, commands: DataFrame,
-                  max_broadcast_rows: int = BROADCAST_INTERVALS_MAX_ROWS) -> DataFrame:
+def gate_readings(raw: DataFrame, commands: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
     """Drop readings taken while their device was switched off by a stop command.
 
     A command in the same second as a reading already applies to it.  The
-    readings meet the switch-period table in an interval anti-join, broadcast
-    when it has at most ``max_broadcast_rows`` rows.
+    readings meet the switch-period table in an interval anti-join on the
+    device; see :func:`anemo.operators.ordering.interval_join` for how
+    ``max_broadcast_rows`` picks the strategy.
     """
     periods = command_switch_periods(commands)
     return interval_join(

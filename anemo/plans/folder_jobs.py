@@ -162,6 +162,11 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     return hub.decode_messages(_hub(spark, folder))
 
 
+def hourly_from_hub(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly summary over every decoded hub delivery, the batch twin of the hourly stream."""
+    return summary.hourly_summary(hub.decode_messages(_hub(spark, folder)))
+
+
 def hub_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return hub.hub_bad_messages(_hub(spark, folder))
 

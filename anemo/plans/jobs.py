@@ -70,7 +70,7 @@ def backfill_job(spark: SparkSession, archive_root: str, serving_path: str) -> D
     """
     configure(spark)
     serving = spark.read.parquet(serving_path)
-    rows = new_hours(hourly_summary(read_archive(spark, archive_root)), serving).checkpoint()
+    rows = new_hours(hourly_summary(read_archive(spark, archive_root, line_numbers=False)), serving).checkpoint()
     rows.write.mode("append").parquet(serving_path)
     return rows
 

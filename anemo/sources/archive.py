@@ -168,9 +168,13 @@ def read_previous_hour(spark: SparkSession, root: str, now: datetime) -> DataFra
     return read_hour(spark, root, previous_hour(now))
 
 
-def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Every record below ``root``, tagged with its file (relative to root) and line."""
-    return parse_records(read_lines(spark, root, root=root, recursive=True))
+def read_archive(spark: SparkSession, root: str, line_numbers: bool = True) -> DataFrame:
+    """Every record below ``root``, tagged with its file (relative to root) and line.
+
+    Line numbers cost a second pass over the files' block counts; jobs that
+    only aggregate records pass ``line_numbers=False`` (``line_no`` is null).
+    """
+    return parse_records(read_lines(spark, root, root=root, recursive=True, line_numbers=line_numbers))
 
 
 def read_archive_lines(spark: SparkSession, root: str) -> DataFrame:
