@@ -9,19 +9,22 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anemo.functions.columns import hour_ending
-from anemo.operators.ordering import interval_join, sequence_rows
+from anemo.operators.ordering import interval_join
 
 FEATURES = ["temp_out", "hum_out", "abs_pres"]
 
 
 def model_periods(models: DataFrame) -> DataFrame:
-    """Model versions with ``valid_to``, the next version's ``valid_from`` (null for the last)."""
-    return sequence_rows(models, [], ["valid_from"], pos_col="_pos", following=["valid_from"]).withColumnRenamed(
-        "next_valid_from", "valid_to").drop("_pos")
+    """Model versions with ``valid_to``, the next version's ``valid_from`` (null for the last).
+
+    The version table holds one row per model version, a handful in all, so
+    one ordered window over it is the whole computation.
+    """
+    return models.withColumn("valid_to", F.lead("valid_from").over(Window.orderBy("valid_from", "model_version")))
 
 
 def rain_score() -> Column:

@@ -57,14 +57,14 @@ def rain_last_hour(readings: DataFrame) -> DataFrame:
         "partition_id", "sequence_number", "device_id", "enqueued_at", "rain_total",
         F.unix_micros("enqueued_at").alias("_t"),
     )
-    bucket = F.floor(F.col("_t") / F.lit(_HOUR_US))
-    own = r.withColumn("_bucket", bucket).withColumn("_own", F.lit(True))
-    carried = r.withColumn("_bucket", bucket + 1).withColumn("_own", F.lit(False))
+    hour = F.floor(F.col("_t") / F.lit(_HOUR_US))
+    both = r.withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "_bucket", hour + F.col("_copy")
+    )
     w = Window.partitionBy("device_id", "_bucket").orderBy("_t").rangeBetween(-_HOUR_US, 0)
-    both = own.unionByName(carried)
     return (
         both.withColumn("rain_last_hour", F.max("rain_total").over(w) - F.min("rain_total").over(w))
-        .where(F.col("_own"))
+        .where(F.col("_copy") == 0)
         .select("partition_id", "sequence_number", "device_id", "enqueued_at", "rain_last_hour")
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from anemo.functions.columns import marker_seq, message_marker
 from anemo.schemas import ARCHIVE_LINE, ARCHIVE_RECORD, MESSAGE_COLUMNS, MESSAGE_MEASURES
-from anemo.sources.records import is_reading, local_time, text_problem, utc_time
+from anemo.sources.records import PARSED, is_reading, local_time, text_problem, utc_time, with_parsed
 
 # Folder part of an archive path in either layout, e.g. 2026/03/31/23 or
 # year=2026/month=03/day=31/hour=23, just before the file name.
@@ -89,7 +89,7 @@ def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     since the archive does not keep the envelope properties.
     """
     text = F.col(line_col)
-    rec = F.from_json(text, ARCHIVE_RECORD)
+    rec = F.col(PARSED)
     hub = rec.getField("IoTHub")
     message_id = F.when(F.map_contains_key(hub, "MessageID"), hub.getItem("MessageID")).otherwise(
         hub.getItem("MessageId")
@@ -97,7 +97,8 @@ def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     keep = [F.col("path").alias("source_file")] if "path" in lines.columns else []
     if "line_no" in lines.columns:
         keep.append(F.col("line_no"))
-    typed = lines.where(is_reading(text)).select(
+    parsed = with_parsed(lines.where(is_reading(text)), text, ARCHIVE_RECORD)
+    typed = parsed.select(
         *keep,
         hub.getItem("ConnectionDeviceId").alias("device_id"),
         message_id.alias("message_id"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from anemo.functions.columns import marker_seq, message_marker
 from anemo.schemas import BODY, MESSAGE_MEASURES
-from anemo.sources.records import is_reading, local_time, text_problem
+from anemo.sources.records import PARSED, is_reading, local_time, text_problem, with_parsed
 
 ALERT_PROPERTY = "temperatureAlert"
 
@@ -28,7 +28,7 @@ def decode_messages(envelopes: DataFrame, keep_body: bool = False) -> DataFrame:
     Works on batch and streaming DataFrames with the envelope columns.
     Repeated deliveries stay repeated.
     """
-    body = F.from_json(F.col("body"), BODY)
+    body = F.col(PARSED)
     cols = [
         F.col("device_id"),
         F.col("message_id"),
@@ -42,7 +42,8 @@ def decode_messages(envelopes: DataFrame, keep_body: bool = False) -> DataFrame:
     ]
     if keep_body:
         cols.append(F.col("body"))
-    return envelopes.where(is_reading(F.col("body"))).select(*cols)
+    readings = with_parsed(envelopes.where(is_reading(F.col("body"))), F.col("body"), BODY)
+    return readings.select(*cols)
 
 
 def bad_messages(envelopes: DataFrame) -> DataFrame:

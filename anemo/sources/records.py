@@ -23,9 +23,24 @@ def is_blank(text: Column) -> Column:
 
 
 def is_reading(text: Column) -> Column:
-    """True for a complete JSON object holding a ``rec_time`` key."""
-    keys = _keys(text)
-    return F.coalesce(keys.isNotNull() & F.array_contains(keys, "rec_time"), F.lit(False))
+    """True for a complete JSON object holding a ``rec_time`` key.
+
+    One key scan per text: the keys array is null for anything that is not
+    a complete object, and ``array_contains`` of null is null.
+    """
+    return F.coalesce(F.array_contains(_keys(text), "rec_time"), F.lit(False))
+
+
+PARSED = "_parsed"
+
+
+def with_parsed(df, text: Column, schema) -> "DataFrame":
+    """Add the text parsed with ``schema`` as one struct column.
+
+    Fields are then read from that column, so the text is parsed once per
+    row rather than once per extracted field.
+    """
+    return df.withColumn(PARSED, F.from_json(text, schema))
 
 
 def text_problem(text: Column, blank_label: str) -> Column:
