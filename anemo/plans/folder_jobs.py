@@ -25,7 +25,7 @@ from anemo.functions.columns import (
     wind_kph as _wind_kph,
 )
 from anemo.operators import quality, readings as rd, scoring, serving, summary
-from anemo.plans import jobs
+from anemo.plans import jobs, views
 from anemo.session import configure
 from anemo.sources import archive, hub
 from anemo.sources.tables import table
@@ -251,6 +251,15 @@ def hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary.hourly_summary(_records(spark, folder))
 
 
+def sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly rows through SQL: register the archive views, then query them by name."""
+    views.register_views(_records(spark, folder), prefix="wx_")
+    return spark.sql(
+        "SELECT h.* FROM wx_hourly_summary h"
+        " WHERE EXISTS (SELECT 1 FROM wx_device_markers m WHERE m.device_id = h.deviceID)"
+    )
+
+
 def rainfall(spark: SparkSession, folder: str) -> DataFrame:
     return summary.rainfall(_records(spark, folder))
 
