@@ -1,5 +1,9 @@
 """Device-side reading rules, applied to a whole fleet's table of raw readings.
 
+Rows with equal ``reading_id`` are identical copies (a re-read repeats the
+whole row), so per-reading results project the needed columns and take a
+``distinct``: a hash aggregate that folds copies map-side.
+
 A station driver returns readings with a nested connection status and nine
 measures.  The device sends a reading only when the connection flag is
 exactly false and every measure is present; it converts units, labels the
@@ -218,9 +222,7 @@ def rain_counter_resets(raw: DataFrame) -> DataFrame:
     One row per distinct reading with non-null rain, in (idx, reading_id)
     order per device; equal values are no reset.
     """
-    distinct = raw.where(F.col("rain").isNotNull()).dropDuplicates(["reading_id"]).select(
-        "device_id", "reading_id", "idx", "rain"
-    )
+    distinct = raw.where(F.col("rain").isNotNull()).select("device_id", "reading_id", "idx", "rain").distinct()
     seq = sequence_rows(distinct, ["device_id"], ["idx", "reading_id"], previous=["rain"])
     return seq.where(F.col("rain") < F.col("prev_rain")).select(
         "device_id",
@@ -240,7 +242,7 @@ def clock_skew(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """
     wall = F.unix_micros(F.col("rec_time").cast("timestamp"))
     local = F.unix_micros("idx") + F.col("utc_offset_minutes").cast("long") * 60_000_000
-    readings = raw.dropDuplicates(["reading_id"]).join(
+    readings = raw.select("device_id", "reading_id", "idx", "rec_time").distinct().join(
         stations.select("device_id", "utc_offset_minutes"), "device_id", "inner"
     ).select("device_id", ((wall - local) / 1_000_000.0).alias("skew"))
     stats = readings.groupBy("device_id").agg(
@@ -266,7 +268,7 @@ def clock_skew(raw: DataFrame, stations: DataFrame) -> DataFrame:
 def site_relative_pressure(raw: DataFrame, stations: DataFrame,
                            default_offset: float = SITE_PRESSURE_OFFSET_HPA) -> DataFrame:
     """Relative pressure of each valid reading with its own station's offset."""
-    valid = valid_readings(raw).dropDuplicates(["reading_id"])
+    valid = valid_readings(raw).select("reading_id", "device_id", "abs_pressure").distinct()
     joined = valid.join(stations.select("device_id", "pressure_offset_hpa"), "device_id", "left")
     offset = F.coalesce(F.col("pressure_offset_hpa"), F.lit(float(default_offset)))
     return joined.select(
@@ -313,7 +315,7 @@ def daily_temperature_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataF
     aggregation bounds every task; with ``accuracy`` 10,000 the rank error is
     at most n/10,000 and groups under 100 readings come out exact.
     """
-    valid = valid_readings(raw).dropDuplicates(["reading_id"])
+    valid = valid_readings(raw).select("device_id", "reading_id", "idx", "temp_out").distinct()
     return valid.groupBy("device_id", F.to_date("idx").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.percentile_approx("temp_out", [0.1, 0.5, 0.9], accuracy).alias("_q"),

@@ -68,39 +68,46 @@ def convert_readings(spark: SparkSession, folder: str) -> DataFrame:
     return rd.convert_readings(_raw(spark, folder))
 
 
+def _per_reading(spark, folder, *cols):
+    # Rows with equal reading_id are identical copies, so a distinct over the
+    # projected columns keeps one row per reading (a hash aggregate that
+    # combines copies map-side).
+    return _raw(spark, folder).select("reading_id", *cols).distinct()
+
+
 def temperature_alert(spark: SparkSession, folder: str, threshold: float = 40.0) -> DataFrame:
     alert = _temperature_alert("temp_out", threshold)
-    return _raw(spark, folder).dropDuplicates(["reading_id"]).select(
+    return _per_reading(spark, folder, "temp_out").select(
         "reading_id", "temp_out", alert.alias("alert"),
         F.when(alert, "true").when(~alert, "false").alias("alert_text"),
     )
 
 
 def relative_pressure(spark: SparkSession, folder: str, offset: float = 9.6) -> DataFrame:
-    return _raw(spark, folder).dropDuplicates(["reading_id"]).select(
+    return _per_reading(spark, folder, "abs_pressure").select(
         "reading_id", "abs_pressure", _relative_pressure("abs_pressure", offset).alias("abs_pres")
     )
 
 
 def wind_kph(spark: SparkSession, folder: str) -> DataFrame:
-    return _raw(spark, folder).dropDuplicates(["reading_id"]).select(
+    return _per_reading(spark, folder, "wind_gust", "wind_ave").select(
         "reading_id", _wind_kph("wind_gust").alias("wind_gust_kph"), _wind_kph("wind_ave").alias("wind_avg_kph")
     )
 
 
 def compass_point(spark: SparkSession, folder: str) -> DataFrame:
-    return _raw(spark, folder).dropDuplicates(["reading_id"]).select(
+    return _per_reading(spark, folder, "wind_dir").select(
         "reading_id", "wind_dir", _compass_point("wind_dir").alias("wind_pos")
     )
 
 
 def quantize_measures(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["temp_out", "temp_in", "abs_pressure", "wind_gust", "wind_ave", "rain"]
-    return rd.quantize_measures(_raw(spark, folder).dropDuplicates(["reading_id"])).select("reading_id", *cols)
+    return rd.quantize_measures(_per_reading(spark, folder, *cols)).select("reading_id", *cols)
 
 
 def format_times(spark: SparkSession, folder: str) -> DataFrame:
-    return rd.format_times(_raw(spark, folder).dropDuplicates(["reading_id"])).select(
+    return rd.format_times(_per_reading(spark, folder, "rec_time", "idx")).select(
         "reading_id", "rec_time_text", "idx_text"
     )
 

@@ -57,11 +57,17 @@ def hub_bad_messages(envelopes: DataFrame) -> DataFrame:
     """Quarantine report: one row per delivery (partition, sequence number) that is not a reading."""
     return (
         bad_messages(envelopes)
-        .dropDuplicates(["partition_id", "sequence_number"])
         .select("partition_id", "sequence_number", "device_id", "enqueued_at", "reason")
+        .distinct()
     )
 
 
 def distinct_deliveries(readings: DataFrame) -> DataFrame:
-    """Decoded readings with consumer replays collapsed to one row per delivery."""
-    return readings.dropDuplicates(["partition_id", "sequence_number"])
+    """Decoded readings with consumer replays collapsed to one row per delivery.
+
+    A replay repeats the whole envelope, so rows with equal (partition,
+    sequence number) are identical and a whole-row ``distinct`` collapses
+    them.  Unlike ``dropDuplicates`` on the two keys it plans as a hash
+    aggregate, and every consumer of the readings shares its one exchange.
+    """
+    return readings.distinct()
