@@ -1,8 +1,10 @@
 """Rain probability from a supplied logistic model, and fitting such a model.
 
 A model version is in force from its ``valid_from`` until the next version's.
-Scoring is a native column expression after an interval join to the (small,
-counted) version table, so it runs unchanged on a stream.
+A model table holds a few parameters per version, so after a size check the
+versions become one native column expression: scoring needs no join or
+shuffle and runs unchanged on a stream.  A table with more versions than
+that is matched with an interval join instead.
 """
 
 from __future__ import annotations
@@ -35,15 +37,45 @@ def rain_score() -> Column:
     return F.lit(100.0) / (F.lit(1.0) + F.exp(-z))
 
 
+# Model tables up to this many versions are turned into one column
+# expression; larger ones are matched to readings with an interval join.
+MAX_INLINE_VERSIONS = 64
+
+_PARAMS = ["model_version", "intercept", *[f"coef_{f}" for f in FEATURES], *[f"center_{f}" for f in FEATURES]]
+
+
+def _inline_versions(models: DataFrame) -> list | None:
+    # A rain model is a few parameters per version; read them once (with a
+    # size check) so scoring needs no join.
+    rows = models.select("valid_from", *_PARAMS).limit(MAX_INLINE_VERSIONS + 1).collect()
+    return None if len(rows) > MAX_INLINE_VERSIONS else sorted(rows, key=lambda r: r.valid_from)
+
+
+def with_model(readings: DataFrame, models: DataFrame, time_col: str = "enqueued_at") -> DataFrame:
+    """Add the parameters of the model version in force at ``time_col`` (null before the first)."""
+    versions = _inline_versions(models)
+    if versions is None:
+        return interval_join(readings, model_periods(models), time_col, "valid_from", "valid_to", how="left")
+    t = F.col(time_col)
+    out = readings
+    for param in _PARAMS:
+        expr = None
+        for v in versions:
+            cond = t >= F.lit(v.valid_from)
+            expr = F.when(cond, F.lit(v[param])) if expr is None else F.when(cond, F.lit(v[param])).otherwise(expr)
+        out = out.withColumn(param, expr if expr is not None else F.lit(None).cast("double"))
+    return out.withColumn("model_version", F.col("model_version").cast("long"))
+
+
 def rain_probability(readings: DataFrame, models: DataFrame) -> DataFrame:
     """Readings with non-null features, each scored with the model version in force at enqueue time.
 
     Readings older than every version keep their row with null version and
-    probability.
+    probability.  Works on batch and streaming readings.
     """
     feats = readings.where(F.col("temp_out").isNotNull() & F.col("hum_out").isNotNull()
                            & F.col("abs_pres").isNotNull())
-    scored = interval_join(feats, model_periods(models), "enqueued_at", "valid_from", "valid_to", how="left")
+    scored = with_model(feats, models)
     return scored.select(
         "device_id", "message_id", "enqueued_at", "temp_out", "hum_out", "abs_pres",
         "model_version", rain_score().alias("rain_probability"),

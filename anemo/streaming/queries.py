@@ -22,8 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from anemo.functions.columns import hour_ending_local
-from anemo.operators.ordering import BROADCAST_INTERVALS_MAX_ROWS
-from anemo.operators.scoring import model_periods, rain_score
+from anemo.operators.scoring import rain_probability
 from anemo.operators.summary import summary_aggregates
 from anemo.schemas import ENVELOPE, HOURLY_COLUMNS
 from anemo.sources.hub import bad_messages, decode_messages
@@ -231,29 +230,8 @@ def start_append(stream: DataFrame, path: str, checkpoint: str, available_now: b
 # Scoring -------------------------------------------------------------------
 
 def score_stream(readings: DataFrame, models: DataFrame) -> DataFrame:
-    """Score each streamed reading with the model version in force at its enqueue time.
-
-    The version table is static and small: it is counted, then broadcast to
-    a stream-static join.
-    """
-    periods = model_periods(models)
-    n = periods.count()
-    if n > BROADCAST_INTERVALS_MAX_ROWS:
-        raise ValueError(f"{n} model versions is more than a streaming join broadcasts")
-    feats = readings.where(F.col("temp_out").isNotNull() & F.col("hum_out").isNotNull()
-                           & F.col("abs_pres").isNotNull())
-    p = feats.alias("_p")
-    cond = (F.col("_p.enqueued_at") >= F.col("_m.valid_from")) & (
-        F.col("_m.valid_to").isNull() | (F.col("_p.enqueued_at") < F.col("_m.valid_to")))
-    joined = p.join(F.broadcast(periods.alias("_m")), cond, "left")
-    return joined.select(
-        "_p.device_id", "_p.message_id", "_p.enqueued_at", "_p.temp_out", "_p.hum_out", "_p.abs_pres",
-        "_m.model_version", "_m.intercept", "_m.coef_temp_out", "_m.coef_hum_out", "_m.coef_abs_pres",
-        "_m.center_temp_out", "_m.center_hum_out", "_m.center_abs_pres",
-    ).select(
-        "device_id", "message_id", "enqueued_at", "temp_out", "hum_out", "abs_pres", "model_version",
-        rain_score().alias("rain_probability"),
-    )
+    """Score each streamed reading with the model version in force at its enqueue time."""
+    return rain_probability(readings, models)
 
 
 def start_scoring(readings: DataFrame, models: DataFrame, table_path: str, checkpoint: str,

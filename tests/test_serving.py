@@ -125,3 +125,16 @@ def test_rain_probability_uses_version_in_force(spark):
                   scoring.rain_probability(hub.decode_messages(env), models).collect()),
                  key=lambda x: -1 if x[0] is None else x[0])
     assert got[0] == (None, None) and got[1] == (1, 50.0) and got[2][0] == 2 and abs(got[2][1] - 73.1058) < 1e-3
+
+
+def test_scoring_paths_agree(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    msgs = hub.decode_messages(table(spark, folder, "hub_messages"))
+    models = table(spark, folder, "rain_model")
+    inline = sorted(map(tuple, scoring.rain_probability(msgs, models).collect()), key=str)
+    monkeypatch.setattr(scoring, "MAX_INLINE_VERSIONS", 0)
+    joined = sorted(map(tuple, scoring.rain_probability(msgs, models).collect()), key=str)
+    assert len(inline) == len(joined)
+    for a, b in zip(inline, joined):
+        assert a[:7] == b[:7]
+        assert (a[7] is None and b[7] is None) or abs(a[7] - b[7]) < 1e-9
