@@ -280,18 +280,28 @@ def site_relative_pressure(raw: DataFrame, stations: DataFrame,
 
 
 def station_daily_quality(raw: DataFrame) -> DataFrame:
-    """Per device and UTC day: readings, repeated copies, valid ones and rejects by reason."""
+    """Per device and UTC day: readings, repeated copies, valid ones and rejects by reason.
+
+    Copies are folded per reading first; the reason travels as a small
+    integer code so both steps plan as hash aggregates.
+    """
+    reason = rejection_reason()
+    code = F.coalesce(
+        F.when(reason == REJECT_REASONS[0], 1).when(reason == REJECT_REASONS[1], 2)
+        .when(reason == REJECT_REASONS[2], 3),
+        F.lit(0),
+    )
     per_reading = raw.groupBy("device_id", F.to_date("idx").alias("day"), "reading_id").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.first(rejection_reason()).alias("_reason"),
+        F.first(code).alias("_code"),
         F.first(F.col("wind_dir")).alias("_dir"),
     )
-    valid = F.col("_reason").isNull()
+    valid = F.col("_code") == 0
     return per_reading.groupBy("device_id", "day").agg(
         F.count(F.lit(1)).alias("readings"),
         (F.sum("_rows") - F.count(F.lit(1))).alias("copies"),
         F.count(F.when(valid, 1)).alias("valid"),
-        *[F.count(F.when(F.col("_reason") == r, 1)).alias(r) for r in REJECT_REASONS],
+        *[F.count(F.when(F.col("_code") == i + 1, 1)).alias(r) for i, r in enumerate(REJECT_REASONS)],
         F.count(F.when(valid & ~F.col("_dir").between(0, 15), 1)).alias("bad_direction"),
     )
 
