@@ -56,13 +56,16 @@ def sequence_rows(
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
     bucket: Column | None = None,
+    cumulative: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``pos``, the 0-based position of each row within its key in ``order``.
 
     ``order`` is ascending.  For every column named in ``previous`` a
     ``prev_<name>`` column holds its value on the preceding row of the same
     key, and for every column in ``following`` a ``next_<name>`` column holds
-    its value on the next row (null at the ends).
+    its value on the next row (null at the ends).  For every numeric column
+    in ``cumulative`` a ``cum_<name>`` column holds its running sum over the
+    key's rows up to and including this one.
 
     ``bucket`` must not decrease along ``order`` (default: the hour, or the
     whole part, of the first order column).  Rows are numbered within each
@@ -83,9 +86,13 @@ def sequence_rows(
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
     for c in following:
         local = local.withColumn(f"_lead_{c}", F.lead(c).over(w))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for c in cumulative:
+        local = local.withColumn(f"_run_{c}", F.coalesce(F.sum(c).over(running), F.lit(0)))
 
     order_key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)])
     aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs += [F.coalesce(F.sum(c), F.lit(0)).alias(f"_tot_{c}") for c in cumulative]
     if previous:
         aggs.append(F.max_by(F.struct(*[F.col(c) for c in previous]), order_key).alias("_last"))
     if following:
@@ -96,11 +103,14 @@ def sequence_rows(
         "_offset",
         F.coalesce(F.sum("_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
+    earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
+    for c in cumulative:
+        pieces = pieces.withColumn(f"_base_{c}", F.coalesce(F.sum(f"_tot_{c}").over(earlier), F.lit(0)))
     if previous:
         pieces = pieces.withColumn("_before", F.lag("_last").over(wk))
     if following:
         pieces = pieces.withColumn("_after", F.lead("_first").over(wk))
-    pieces = pieces.drop("_n", "_last", "_first")
+    pieces = pieces.drop("_n", "_last", "_first", *[f"_tot_{c}" for c in cumulative])
 
     out = local.join(pieces, on=[*keys, "_piece"], how="inner").withColumn(
         pos_col, (F.col("_offset") + F.col("_local")).cast("long")
@@ -117,7 +127,10 @@ def sequence_rows(
                 F.col(f"_lead_{c}")
             ),
         )
+    for c in cumulative:
+        out = out.withColumn(f"cum_{c}", F.col(f"_base_{c}") + F.col(f"_run_{c}"))
     drop = ["_piece", "_local", "_size", "_offset"] + [f"_lag_{c}" for c in previous]
+    drop += [f"_run_{c}" for c in cumulative] + [f"_base_{c}" for c in cumulative]
     drop += [f"_lead_{c}" for c in following]
     if previous:
         drop.append("_before")

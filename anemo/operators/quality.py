@@ -166,20 +166,20 @@ def wind_rose_daily(records: DataFrame) -> DataFrame:
 def temperature_alert_episodes(readings: DataFrame, threshold: float = TEMPERATURE_ALERT_C) -> DataFrame:
     """Maximal runs of consecutive over-threshold temperatures per device.
 
-    Readings are numbered per device in (enqueued_at, sequence_number) order,
-    and the hot ones again among themselves; a run is a group of equal
-    difference between the two numbers.
+    Readings are ordered per device by (enqueued_at, sequence_number); every
+    hot reading of one run has seen the same number of cool readings before
+    it, so that running count names the run, and one numbering pass finds
+    all episodes.
     """
     order = ["enqueued_at", "sequence_number", "partition_id"]
-    r = readings.where(F.col("temp_out").isNotNull()).select("device_id", *order, "temp_out")
-    numbered = sequence_rows(r, ["device_id"], order)
-    hot = numbered.where(F.col("temp_out") > F.lit(float(threshold)))
-    runs = sequence_rows(hot, ["device_id"], order, pos_col="_hot_pos").withColumn(
-        "_run", F.col("pos") - F.col("_hot_pos")
+    hot = F.col("temp_out") > F.lit(float(threshold))
+    r = readings.where(F.col("temp_out").isNotNull()).select(
+        "device_id", *order, "temp_out", F.when(hot, 0).otherwise(1).alias("_cool")
     )
-    return runs.groupBy("device_id", "_run").agg(
+    runs = sequence_rows(r, ["device_id"], order, cumulative=["_cool"]).where(F.col("_cool") == 0)
+    return runs.groupBy("device_id", "cum__cool").agg(
         F.min_by("enqueued_at", "pos").alias("started_at"),
         F.max_by("enqueued_at", "pos").alias("ended_at"),
         F.count(F.lit(1)).alias("readings"),
         F.max("temp_out").alias("temp_max"),
-    ).drop("_run")
+    ).drop("cum__cool")

@@ -122,27 +122,20 @@ def command_switch_periods(commands: DataFrame) -> DataFrame:
 
     A period begins at a stop that finds the device enabled (devices begin
     enabled); further stops change nothing, and it ends at the next start.
-    Commands are ordered per device by (ts, command_id).  Runs of consecutive
-    stops are found as islands of equal ``pos - stop_pos``, so no device's
-    history has to sit in one window partition.
+    Commands are ordered per device by (ts, command_id).  Consecutive stops
+    share the running count of starts before them, which names their period;
+    the command after the period's last stop is the start that ends it.
     """
-    eff = sequence_rows(effective_commands(commands), ["device_id"], ["ts", "command_id"])
-    stops = sequence_rows(
-        eff.where(F.col("method") == "stop"), ["device_id"], ["ts", "command_id"], pos_col="stop_pos"
-    ).withColumn("_island", F.col("pos") - F.col("stop_pos"))
-    runs = stops.groupBy("device_id", "_island").agg(
-        F.min_by(F.struct("command_id", "ts"), F.col("pos")).alias("_first"),
-        F.max("pos").alias("_last_pos"),
+    eff = effective_commands(commands).withColumn(
+        "_start", F.when(F.col("method") == "start", 1).otherwise(0)
     )
-    starts = eff.where(F.col("method") == "start").select(
-        "device_id", F.col("pos").alias("_start_pos"), F.col("ts").alias("resumed_at")
-    )
-    return runs.join(
-        starts,
-        (runs.device_id == starts.device_id) & (starts._start_pos == runs._last_pos + 1),
-        "left",
+    seq = sequence_rows(eff, ["device_id"], ["ts", "command_id"], following=["ts"], cumulative=["_start"])
+    stops = seq.where(F.col("method") == "stop")
+    return stops.groupBy("device_id", "cum__start").agg(
+        F.min_by(F.struct("command_id", "ts"), "pos").alias("_first"),
+        F.max_by("next_ts", "pos").alias("resumed_at"),
     ).select(
-        runs.device_id,
+        "device_id",
         F.col("_first.command_id").alias("stop_command_id"),
         F.col("_first.ts").alias("stopped_at"),
         "resumed_at",

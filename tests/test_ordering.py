@@ -23,13 +23,16 @@ def make_rows(spark, n=3000, seed=7):
 
 def test_positions_match_one_window(spark):
     df = make_rows(spark)
-    got = sequence_rows(df, ["k"], ["t", "id"], previous=["v", "id"], following=["id"])
+    df = df.withColumn("c", F.when(F.col("v").isNotNull(), F.col("id") % 5))
+    got = sequence_rows(df, ["k"], ["t", "id"], previous=["v", "id"], following=["id"], cumulative=["c"])
     w = Window.partitionBy("k").orderBy("t", "id")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ref = df.select(
         "k", "id", (F.row_number().over(w) - 1).alias("pos"), F.lag("v").over(w).alias("prev_v"),
         F.lag("id").over(w).alias("prev_id"), F.lead("id").over(w).alias("next_id"),
+        F.coalesce(F.sum("c").over(upto), F.lit(0)).alias("cum_c"),
     )
-    cols = ["k", "id", "pos", "prev_v", "prev_id", "next_id"]
+    cols = ["k", "id", "pos", "prev_v", "prev_id", "next_id", "cum_c"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, ref.select(*cols).collect()))
 
 
