@@ -5,6 +5,7 @@ from anemo.functions.columns import (
     TEMPERATURE_ALERT_C,
     SITE_PRESSURE_OFFSET_HPA,
     compass_point,
+    dew_point,
     half_up_mean,
     hour_ending,
     hour_ending_local,

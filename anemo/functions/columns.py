@@ -25,6 +25,11 @@ COMPASS_LABELS = [
 
 _M_S_TO_KM_H = 3.6
 
+# Magnus-formula coefficients over water (dimensionless, degrees C) for the
+# dew point from temperature and relative humidity.
+MAGNUS_A = 17.62
+MAGNUS_B = 243.12
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -59,6 +64,17 @@ def compass_point(code: Column | str, unknown: str | None = None) -> Column:
     return label if unknown is None else F.coalesce(label, F.lit(unknown))
 
 
+def dew_point(temp: Column | str, humidity: Column | str) -> Column:
+    """Dew point in degrees C from temperature (C) and relative humidity (%), Magnus formula.
+
+    Null when humidity is not positive or either input is null.
+    """
+    t = _col(temp)
+    rh = _col(humidity).cast("double")
+    gamma = F.log(rh / 100.0) + F.lit(MAGNUS_A) * t / (F.lit(MAGNUS_B) + t)
+    return F.when(rh > 0, F.lit(MAGNUS_B) * gamma / (F.lit(MAGNUS_A) - gamma))
+
+
 def temperature_alert(temp: Column | str, threshold: float = TEMPERATURE_ALERT_C) -> Column:
     """True when the unrounded temperature is strictly above the threshold."""
     return _col(temp) > F.lit(float(threshold))

@@ -157,3 +157,31 @@ def hourly_with_rain_probability(serving: DataFrame, scored: DataFrame) -> DataF
         "deviceID", "rec_datetime", "enq_utctime", "rainfall_hour", "temp_min", "temp_max",
         "rain_probability_avg", F.coalesce(F.col("scored"), F.lit(0)).cast("long").alias("scored"),
     )
+
+
+def pressure_tendency(hourly: DataFrame, hours: int = 3, threshold_hpa: float = 1.0) -> DataFrame:
+    """Barometric tendency per device and UTC hour from the hourly table.
+
+    The hour's pressure is the midpoint of its min and max; the tendency is
+    that minus the midpoint ``hours`` earlier for the same device (an
+    equi-join on device and shifted hour, so no device's history is sorted
+    in one task).  ``trend`` is 'rising' or 'falling' beyond
+    ``threshold_hpa``, else 'steady'; hours without an earlier row are left
+    out.  Identical repeated rows count once; several differing rows of one
+    device-hour are averaged.
+    """
+    mid = (F.col("air_pressure_min") + F.col("air_pressure_max")) / 2
+    per_hour = hourly.select(*HOURLY_COLUMNS).distinct().groupBy("deviceID", "enq_utctime").agg(
+        F.avg(mid).alias("pressure")
+    )
+    earlier = per_hour.select(
+        "deviceID",
+        (F.col("enq_utctime") + F.make_dt_interval(hours=F.lit(int(hours)))).alias("enq_utctime"),
+        F.col("pressure").alias("_before"),
+    )
+    change = F.col("pressure") - F.col("_before")
+    return per_hour.join(earlier, ["deviceID", "enq_utctime"]).where(change.isNotNull()).select(
+        "deviceID", "enq_utctime", "pressure", change.alias("tendency_hpa"),
+        F.when(change > threshold_hpa, "rising").when(change < -threshold_hpa, "falling").otherwise("steady")
+        .alias("trend"),
+    )

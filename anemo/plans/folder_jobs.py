@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from anemo.functions.columns import (
     compass_point as _compass_point,
+    dew_point as _dew_point,
     hour_ending as _hour_ending,
     marker_seq,
     message_marker as _message_marker,
@@ -249,6 +250,14 @@ def archive_messages(spark: SparkSession, folder: str) -> DataFrame:
     return _records(spark, folder).drop("source_file", "line_no")
 
 
+def dew_point(spark: SparkSession, folder: str) -> DataFrame:
+    """Dew point of every archived reading from its outdoor temperature and humidity."""
+    return _records(spark, folder).select(
+        "device_id", "message_id", "enqueued_at", "temp_out", "hum_out",
+        _dew_point("temp_out", "hum_out").alias("dew_point"),
+    )
+
+
 def archive_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return archive.bad_lines(table(spark, folder, "archive_lines"))
@@ -329,6 +338,11 @@ def _serving(spark, folder):
     return table(spark, folder, "hourly_serving")
 
 
+def pressure_tendency(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-hour pressure tendency of every hourly summary row of the archive."""
+    return serving.pressure_tendency(hourly_summary(spark, folder))
+
+
 def rollup_hour(spark: SparkSession, folder: str) -> DataFrame:
     return serving.rollup(_serving(spark, folder), "hour")
 

@@ -73,3 +73,11 @@ def test_half_up_mean(spark, tenths, expect):
         "select cast(null as long) t where false")
     r = df.agg(C.half_up_mean(F.sum("t"), F.count("t")).alias("m")).first()
     assert r.m == (Decimal(expect) if expect is not None else None)
+
+
+def test_dew_point(spark):
+    df = spark.createDataFrame([(20.0, 50), (15.0, 100), (10.0, 0), (None, 40)], "t double, h long")
+    got = [r[0] for r in df.select(C.dew_point("t", "h")).collect()]
+    assert abs(got[0] - 9.255) < 0.01
+    assert abs(got[1] - 15.0) < 1e-9
+    assert got[2] is None and got[3] is None
