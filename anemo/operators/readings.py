@@ -243,7 +243,9 @@ def clock_skew(raw: DataFrame, stations: DataFrame) -> DataFrame:
         F.min("skew").alias("skew_min_s"),
         F.max("skew").alias("skew_max_s"),
     )
-    ranked = sequence_rows(readings, ["device_id"], ["skew"])
+    # Pieces of one millisecond of skew: a device whose clock sits steady
+    # still spreads over many pieces.
+    ranked = sequence_rows(readings, ["device_id"], ["skew"], bucket=F.floor(F.col("skew") * 1000))
     middle = (
         ranked.join(stats.select("device_id", "readings"), "device_id")
         .where(
