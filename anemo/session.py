@@ -15,11 +15,6 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, used to size range partitioning."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, or None when unset."""
     value = spark.conf.get("spark.checkpoint.dir", None)
