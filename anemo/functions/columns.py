@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Offset in hPa that turns the station's absolute pressure into the relative
-# pressure of the reference site.
+# Offset in hPa that the device adds to the station's absolute pressure to
+# report relative (sea-level) pressure for its site.
 SITE_PRESSURE_OFFSET_HPA = 9.6
 
 # Outdoor temperature in degrees C above which a message carries an alert.
