@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from anemo.functions.columns import half_up_mean, hour_ending, hour_ending_local, message_marker, tenths
 from anemo.schemas import HOURLY_COLUMNS
+from anemo.session import materialize
 from anemo.sources.archive import folder_of
 
 
@@ -122,13 +123,28 @@ def marker_join(records: DataFrame, scope: str = "folder") -> DataFrame:
     on its own).  Device aggregates meet the local-hour and enqueue-hour
     markers on equal marker text, so a device whose marker is not greatest in
     some hour vanishes and a repeated marker multiplies rows.
+
+    The three aggregates come from one grouping-sets aggregate, so the
+    archive is scanned and parsed once; the small aggregated result is
+    checkpointed and the three sides of the join read it.
     """
     key = {"folder": "folder", "file": "source_file"}[scope]
-    recs = with_folder(records)
-    a = recs.groupBy(key, "device_id").agg(F.max("marker").alias("marker"), *summary_aggregates())
-    b = local_hour_markers(records, key).where(F.col("marker").isNotNull())
-    c = enqueue_hour_markers(records, key).where(F.col("marker").isNotNull())
-    joined = a.where(F.col("marker").isNotNull()).join(b, [key, "marker"]).join(c, [key, "marker"])
+    recs = (
+        with_folder(records)
+        .withColumn("rec_datetime", hour_ending_local("rec_time"))
+        .withColumn("enq_utctime", hour_ending("enqueued_at"))
+    )
+    by_device, by_local, by_enqueue = [key, "device_id"], [key, "rec_datetime"], [key, "enq_utctime"]
+    groups = recs.groupingSets(
+        [by_device, by_local, by_enqueue], key, "device_id", "rec_datetime", "enq_utctime"
+    ).agg(F.max("marker").alias("marker"), *summary_aggregates(), F.grouping_id().alias("_set"))
+    # grouping_id bits follow (key, device_id, rec_datetime, enq_utctime); a
+    # set bit marks a column the set does not group by.
+    marked = materialize(groups.where(F.col("marker").isNotNull()))
+    a = marked.where(F.col("_set") == 0b0011).drop("rec_datetime", "enq_utctime", "_set")
+    b = marked.where(F.col("_set") == 0b0101).select(key, "rec_datetime", "marker")
+    c = marked.where(F.col("_set") == 0b0110).select(key, "enq_utctime", "marker")
+    joined = a.join(b, [key, "marker"]).join(c, [key, "marker"])
     return joined.withColumnRenamed("device_id", "deviceID").select(*HOURLY_COLUMNS)
 
 

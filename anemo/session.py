@@ -21,3 +21,14 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df):
+    """Checkpoint a small intermediate result so several branches read it once.
+
+    Uses the shared checkpoint folder the session names; without one the
+    DataFrame is returned unchanged and each branch recomputes it.
+    """
+    if checkpoint_root(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df
