@@ -29,6 +29,10 @@ def materialize(df):
     Uses the shared checkpoint folder the session names; without one the
     DataFrame is returned unchanged and each branch recomputes it.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not root:
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

@@ -150,3 +150,22 @@ def test_line_numbers_across_file_blocks(spark, tmp_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i + 1, i) for i in range(3000)]
+
+
+def test_marker_join_per_file_scope(spark):
+    recs = [record(*h) for h in HOUR]
+    split = spark.createDataFrame(
+        [(f"{FOLDER}/0_a.json", 1, recs[0]), (f"{FOLDER}/1_b.json", 1, recs[1]), (f"{FOLDER}/1_b.json", 2, recs[2])],
+        ARCHIVE_LINE)
+    parsed = archive.parse_records(split)
+    per_folder = [plain(tuple(r)) for r in summary.marker_join(parsed, "folder").collect()]
+    assert per_folder == [EXPECTED]
+    per_file = sorted(plain(tuple(r)) for r in summary.marker_join(parsed, "file").collect())
+    # File 0_a holds marker 98 alone; in file 1_b text order makes 99 the
+    # greatest marker of the device, its local hour and its enqueue hour.
+    assert per_file == [
+        ("ws-0", datetime(2018, 7, 12, 11), datetime(2018, 7, 12, 2), 0.0, 10.2, 10.2, 18.4, 1.1, 80, 80,
+         1013.0, 1013.0),
+        ("ws-0", datetime(2018, 7, 12, 12), datetime(2018, 7, 12, 2), 0.6, 10.0, 10.5, 22.0, 3.1, 81, 82,
+         1012.8, 1013.1),
+    ]
