@@ -24,9 +24,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from anemo.session import checkpoint_root, materialize
+
 # Width of the default piece of a time-ordered key: one hour, in microseconds.
 PIECE_MICROS = 3_600_000_000
 
+# Pieces with more rows than this are cut into up to SUB_PIECES contiguous
+# sub-pieces at approximate quantiles of the leading order column.
+PIECE_MAX_ROWS = 2_000_000
+SUB_PIECES = 64
+
 # Interval tables up to this many rows are broadcast to every task.
 BROADCAST_INTERVALS_MAX_ROWS = 200_000
 
@@ -48,6 +55,54 @@ def default_bucket(df: DataFrame, column: str | Column) -> Column:
     return F.lit(0)
 
 
+def _order_value(df: DataFrame, column: str | Column) -> Column:
+    # The leading order column as a double that preserves its order.
+    c = F.col(column) if isinstance(column, str) else column
+    if isinstance(column, str):
+        dtype = df.schema[column].dataType
+        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+            return F.unix_micros(c.cast("timestamp")).cast("double")
+        if isinstance(dtype, T.DateType):
+            return F.unix_date(c).cast("double")
+    return c.cast("double")
+
+
+def split_hot_pieces(df: DataFrame, keys: Sequence[str], first: str | Column, piece: Column,
+                     max_rows: int = PIECE_MAX_ROWS, parts: int = SUB_PIECES) -> tuple[DataFrame, Column]:
+    """Piece column that cuts pieces holding more than ``max_rows`` rows.
+
+    Rows are counted per (key, piece).  Only when some piece is larger, cut
+    points at ``parts`` approximate quantiles of the leading order column are
+    computed for those pieces and checkpointed, so every branch of a plan
+    cuts alike.  Returns ``(df, piece column)``; the piece stays
+    non-decreasing along the order, and rows equal in the leading column
+    stay in one sub-piece.
+    """
+    marked = df.withColumn("_coarse", piece)
+    scaled = F.col("_coarse") * F.lit(parts)
+    if not checkpoint_root(df.sparkSession):
+        # Quantile cuts must be computed once for every branch to agree.
+        return marked, scaled
+    counts = marked.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
+    hot = materialize(counts.where(F.col("_n") > max_rows).select(*keys, "_coarse"))
+    if hot.count() == 0:
+        return marked, scaled
+    value = _order_value(df, first)
+    fractions = [i / parts for i in range(1, parts)]
+    cuts = materialize(
+        marked.join(hot, [*keys, "_coarse"], "left_semi")
+        .withColumn("_v", value)
+        .groupBy(*keys, "_coarse")
+        .agg(F.percentile_approx("_v", fractions, 10_000).alias("_cuts"))
+    )
+    with_cuts = marked.withColumn("_v", value).join(cuts, [*keys, "_coarse"], "left")
+    sub = F.coalesce(F.size(F.filter(F.col("_cuts"), lambda x: x < F.col("_v"))), F.lit(0))
+    split = with_cuts.withColumn(
+        "_split", scaled + F.when(F.col("_cuts").isNotNull(), sub).otherwise(F.lit(0))
+    ).drop("_cuts")
+    return split, F.col("_split")
+
+
 def sequence_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -57,6 +112,7 @@ def sequence_rows(
     following: Sequence[str] = (),
     bucket: Column | None = None,
     cumulative: Sequence[str] = (),
+    max_piece_rows: int | None = PIECE_MAX_ROWS,
 ) -> DataFrame:
     """Add ``pos``, the 0-based position of each row within its key in ``order``.
 
@@ -71,12 +127,16 @@ def sequence_rows(
     whole part, of the first order column).  Rows are numbered within each
     (key, bucket) piece and offset by the row counts of the key's earlier
     pieces; the last and first rows of neighbouring pieces supply the values
-    across piece borders.  Rows equal in every order column get distinct,
-    interchangeable positions.
+    across piece borders.  A piece with more than ``max_piece_rows`` rows
+    (a hot key's busy hour) is cut further by :func:`split_hot_pieces`;
+    ``None`` skips the row count.  Rows equal in every order column get
+    distinct, interchangeable positions.
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     piece = bucket if bucket is not None else default_bucket(df, order[0])
+    if max_piece_rows is not None:
+        df, piece = split_hot_pieces(df, keys, order[0], piece, max_piece_rows)
     ranged = df.withColumn("_piece", piece)
     w = Window.partitionBy(*keys, "_piece").orderBy(*order_cols)
     local = ranged.withColumn("_local", F.row_number().over(w) - 1).withColumn(
@@ -129,7 +189,7 @@ def sequence_rows(
         )
     for c in cumulative:
         out = out.withColumn(f"cum_{c}", F.col(f"_base_{c}") + F.col(f"_run_{c}"))
-    drop = ["_piece", "_local", "_size", "_offset"] + [f"_lag_{c}" for c in previous]
+    drop = ["_piece", "_local", "_size", "_offset", "_coarse", "_v", "_split"] + [f"_lag_{c}" for c in previous]
     drop += [f"_run_{c}" for c in cumulative] + [f"_base_{c}" for c in cumulative]
     drop += [f"_lead_{c}" for c in following]
     if previous:

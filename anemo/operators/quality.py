@@ -70,8 +70,8 @@ def message_loss(readings_with_body: DataFrame) -> DataFrame:
         F.min("enqueued_at").alias("first_at")
     )
     boots = msgs.where(F.col("seq") == 0).select("device_id", F.col("first_at").alias("boot_at"))
-    boots = sequence_rows(boots, ["device_id"], ["boot_at"], pos_col="boot",
-                          following=["boot_at"]).withColumn("boot", F.col("boot") + 1)
+    boots = sequence_rows(boots, ["device_id"], ["boot_at"], pos_col="boot", following=["boot_at"],
+                          max_piece_rows=None).withColumn("boot", F.col("boot") + 1)
     assigned = interval_join(msgs, boots, "first_at", "boot_at", "next_boot_at", keys=["device_id"], how="left")
     return assigned.groupBy("device_id", F.coalesce(F.col("boot"), F.lit(0)).alias("boot")).agg(
         F.min("boot_at").alias("boot_at"),

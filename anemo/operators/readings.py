@@ -129,7 +129,8 @@ def command_switch_periods(commands: DataFrame) -> DataFrame:
     eff = effective_commands(commands).withColumn(
         "_start", F.when(F.col("method") == "start", 1).otherwise(0)
     )
-    seq = sequence_rows(eff, ["device_id"], ["ts", "command_id"], following=["ts"], cumulative=["_start"])
+    seq = sequence_rows(eff, ["device_id"], ["ts", "command_id"], following=["ts"], cumulative=["_start"],
+                        max_piece_rows=None)
     stops = seq.where(F.col("method") == "stop")
     return stops.groupBy("device_id", "cum__start").agg(
         F.min_by(F.struct("command_id", "ts"), "pos").alias("_first"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -35,4 +36,10 @@ def materialize(df):
         return df
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    # Persisted while checkpointing, so the input is computed once rather
+    # than once for the count and again for the write.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

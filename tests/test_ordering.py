@@ -36,6 +36,21 @@ def test_positions_match_one_window(spark):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, ref.select(*cols).collect()))
 
 
+def test_hot_pieces_are_split_and_stitched(spark):
+    df = make_rows(spark, n=2000, seed=3)
+    base = datetime(2026, 3, 27, tzinfo=timezone.utc)
+    # A burst: many rows of the hot key inside one hour, some at equal times.
+    burst = spark.createDataFrame(
+        [("hot", base + timedelta(seconds=(i * 7) % 3000), 100_000 + i, float(i % 5)) for i in range(900)],
+        "k string, t timestamp, id long, v double")
+    df = df.unionByName(burst)
+    got = sequence_rows(df, ["k"], ["t", "id"], previous=["id"], max_piece_rows=50)
+    w = Window.partitionBy("k").orderBy("t", "id")
+    ref = df.select("k", "id", (F.row_number().over(w) - 1).alias("pos"), F.lag("id").over(w).alias("prev_id"))
+    cols = ["k", "id", "pos", "prev_id"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, ref.select(*cols).collect()))
+
+
 def test_positions_without_keys(spark):
     df = make_rows(spark, n=500).dropDuplicates(["id"])
     got = sorted(tuple(r) for r in sequence_rows(df, [], ["t", "id"]).select("id", "pos").collect())
