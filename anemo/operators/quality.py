@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from anemo.functions.columns import COMPASS_LABELS, TEMPERATURE_ALERT_C, hour_ending
 from anemo.operators.ordering import interval_join, sequence_rows
+from anemo.session import stage
 from anemo.sources.archive import folder_hour
 
 
@@ -65,10 +66,12 @@ def message_loss(readings_with_body: DataFrame) -> DataFrame:
     before its first arrival.  Within a boot the counter should run 0..max, so
     ``expected = max_seq + 1`` and ``lost = expected - received``.
     Messages that arrive before any boot of their device form boot 0.
+    Distinct messages are staged once (bodies reduced to a hash after the
+    exact grouping), since both the boots and the assignment read them.
     """
-    msgs = readings_with_body.where(F.col("seq").isNotNull()).groupBy("device_id", "seq", "body").agg(
+    msgs = stage(readings_with_body.where(F.col("seq").isNotNull()).groupBy("device_id", "seq", "body").agg(
         F.min("enqueued_at").alias("first_at")
-    )
+    ).select("device_id", "seq", F.xxhash64("body").alias("body_hash"), "first_at"))
     boots = msgs.where(F.col("seq") == 0).select("device_id", F.col("first_at").alias("boot_at"))
     boots = sequence_rows(boots, ["device_id"], ["boot_at"], pos_col="boot", following=["boot_at"],
                           max_piece_rows=None).withColumn("boot", F.col("boot") + 1)
@@ -169,13 +172,14 @@ def temperature_alert_episodes(readings: DataFrame, threshold: float = TEMPERATU
     Readings are ordered per device by (enqueued_at, sequence_number); every
     hot reading of one run has seen the same number of cool readings before
     it, so that running count names the run, and one numbering pass finds
-    all episodes.
+    all episodes.  The narrow readings are staged once, so the passes of
+    the numbering read columns instead of decoding messages again.
     """
     order = ["enqueued_at", "sequence_number", "partition_id"]
     hot = F.col("temp_out") > F.lit(float(threshold))
-    r = readings.where(F.col("temp_out").isNotNull()).select(
+    r = stage(readings.where(F.col("temp_out").isNotNull()).select(
         "device_id", *order, "temp_out", F.when(hot, 0).otherwise(1).alias("_cool")
-    )
+    ))
     runs = sequence_rows(r, ["device_id"], order, cumulative=["_cool"]).where(F.col("_cool") == 0)
     return runs.groupBy("device_id", "cum__cool").agg(
         F.min_by("enqueued_at", "pos").alias("started_at"),

@@ -43,3 +43,20 @@ def materialize(df):
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def stage(df):
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    For inputs that several passes read (and that are costly to recompute,
+    such as parsed JSON), the passes then scan narrow columnar files.  Without
+    a checkpoint folder the DataFrame is returned unchanged.
+    """
+    import uuid
+
+    root = checkpoint_root(df.sparkSession)
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/anemo-stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
