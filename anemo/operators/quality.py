@@ -93,8 +93,10 @@ def missing_hours(records: DataFrame) -> DataFrame:
     hours = records.where(F.col("enqueued_at").isNotNull()).select(
         "device_id", F.date_trunc("hour", "enqueued_at").alias("h")
     ).distinct()
-    span_start = records.select(F.date_trunc("hour", F.min("enqueued_at"))).scalar()
-    span_end = records.select(F.date_trunc("hour", F.max("enqueued_at"))).scalar()
+    # The span comes from the same distinct device-hours, so the subqueries
+    # share its exchange instead of reading the records again.
+    span_start = hours.select(F.min("h")).scalar()
+    span_end = hours.select(F.max("h")).scalar()
     w = Window.partitionBy("device_id").orderBy("h")
     one = F.expr("INTERVAL 1 HOUR")
     gaps = hours.select(

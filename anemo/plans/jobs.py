@@ -19,7 +19,7 @@ from anemo.operators.readings import (
 )
 from anemo.operators.serving import merge_serving, new_hours
 from anemo.operators.summary import hourly_summary
-from anemo.session import configure
+from anemo.session import configure, materialize
 from anemo.sources.archive import read_archive, read_previous_hour
 
 
@@ -64,13 +64,14 @@ def hourly_summary_job(spark: SparkSession, archive_root: str, now: datetime,
 def backfill_job(spark: SparkSession, archive_root: str, serving_path: str) -> DataFrame:
     """Summarise every archive file in one job; append only hours the serving table lacks.
 
-    The rows to add are checkpointed before the append, which cuts their
-    lineage from the serving files they were checked against.  Returns the
-    rows appended; a rerun right after appends nothing.
+    The rows to add are checkpointed into the session's checkpoint folder
+    before the append, which cuts their lineage from the serving files they
+    were checked against.  Returns the rows appended; a rerun right after
+    appends nothing.
     """
     configure(spark)
     serving = spark.read.parquet(serving_path)
-    rows = new_hours(hourly_summary(read_archive(spark, archive_root, line_numbers=False)), serving).checkpoint()
+    rows = materialize(new_hours(hourly_summary(read_archive(spark, archive_root, line_numbers=False)), serving))
     rows.write.mode("append").parquet(serving_path)
     return rows
 
