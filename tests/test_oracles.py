@@ -10,22 +10,11 @@ from anemo.plans import folder_jobs as fj
 
 SQL_DIR = Path(fj.__file__).resolve().parent / "sql"
 
-# Reference SQL files whose job lives under another name in folder_jobs.
-ALIASES = {
-    "device_publish_job": "device_publish_envelopes",
-    "backfill_job": "backfill_rows",
-    "scan_json": "archive_messages",
-    "sink_csv": "hourly_summary",
-    "stream_ingest": "decode_messages",
-    "stream_live_tiles": "live_tiles",
-    "stream_rain_probability": "rain_probability",
-}
-
-CASES = sorted(
-    (p.stem, ALIASES.get(p.stem, p.stem))
-    for p in SQL_DIR.glob("*.sql")
-    if hasattr(fj, ALIASES.get(p.stem, p.stem))
-)
+CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def test_every_sql_has_a_job():
+    assert CASES and all(hasattr(fj, name) for name in CASES)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -38,9 +27,9 @@ def folder(request, data_dir):
     return path
 
 
-@pytest.mark.parametrize("sql_name,job", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, sql_name, job):
+@pytest.mark.parametrize("name", CASES)
+def test_matches_reference_sql(spark, folder, name):
     con = duck(folder)
-    result = getattr(fj, job)(spark, folder)
-    d = diff(result, con, (SQL_DIR / f"{sql_name}.sql").read_text())
+    result = getattr(fj, name)(spark, folder)
+    d = diff(result, con, (SQL_DIR / f"{name}.sql").read_text())
     assert d is None, d
