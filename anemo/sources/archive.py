@@ -60,15 +60,17 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None,
     block) offsets the ordinals into file line numbers.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    base = reader.text(path).select(
+    text = reader.text(path)
+    rel = _relative(F.col("_metadata.file_path"), root or path)
+    if not line_numbers:
+        return text.select(rel.alias("path"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+    base = text.select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_ord"),
         F.col("value").alias("line"),
     )
     rel = _relative(F.col("_file"), root or path)
-    if not line_numbers:
-        return base.select(rel.alias("path"), F.lit(None).cast("long").alias("line_no"), "line")
     blocks = base.groupBy("_file", "_block").agg(
         F.min("_ord").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
