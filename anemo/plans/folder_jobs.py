@@ -51,8 +51,12 @@ def _records(spark, folder):
     return archive.parse_records(table(spark, folder, "archive_lines"))
 
 
-def _readings(spark, folder):
-    return hub.distinct_deliveries(hub.decode_messages(_hub(spark, folder)))
+def _readings(spark, folder, *cols):
+    # Project before collapsing replays: a distinct cannot be pruned later,
+    # so each job shuffles only the columns it reads.
+    decoded = hub.decode_messages(_hub(spark, folder))
+    keep = ["partition_id", "sequence_number", *cols] if cols else decoded.columns
+    return hub.distinct_deliveries(decoded.select(*keep))
 
 
 # Reading rules -------------------------------------------------------------
@@ -214,24 +218,28 @@ def stale_devices(spark: SparkSession, folder: str, as_of: datetime = STALE_AS_O
 
 
 def rain_last_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.rain_last_hour(_readings(spark, folder))
+    return serving.rain_last_hour(_readings(spark, folder, "device_id", "enqueued_at", "rain_total"))
 
 
 def live_tiles(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.live_tiles(_readings(spark, folder))
+    cols = ["device_id", "enqueued_at", "temp_out", "hum_out", "abs_pres", "wind_avg", "wind_gust", "rain_total"]
+    return serving.live_tiles(_readings(spark, folder, *cols))
 
 
 def chart_series(spark: SparkSession, folder: str, start: datetime = CHART_START,
                  end: datetime = CHART_END) -> DataFrame:
-    return serving.chart_series(_readings(spark, folder), start, end)
+    cols = ["device_id", "enqueued_at", "temp_out", "abs_pres", "wind_gust"]
+    return serving.chart_series(_readings(spark, folder, *cols), start, end)
 
 
 def chart_downsample(spark: SparkSession, folder: str, minutes: int = 10) -> DataFrame:
-    return serving.chart_downsample(_readings(spark, folder), minutes)
+    cols = ["device_id", "enqueued_at", "temp_out", "abs_pres", "wind_gust"]
+    return serving.chart_downsample(_readings(spark, folder, *cols), minutes)
 
 
 def temperature_alert_episodes(spark: SparkSession, folder: str, threshold: float = 40.0) -> DataFrame:
-    return quality.temperature_alert_episodes(_readings(spark, folder), threshold)
+    cols = ["device_id", "enqueued_at", "temp_out"]
+    return quality.temperature_alert_episodes(_readings(spark, folder, *cols), threshold)
 
 
 def rain_probability(spark: SparkSession, folder: str) -> DataFrame:
