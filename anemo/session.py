@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -16,26 +20,26 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
-
-
-def materialize(df):
-    """Checkpoint a small intermediate result so several branches read it once.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
 
-    Uses the shared checkpoint folder the session names; without one the
-    DataFrame is returned unchanged and each branch recomputes it.
+    A session on one machine without that setting gets a fresh temporary
+    folder.  On a cluster executors could not see such a folder, so a missing
+    setting is an error there.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        return df
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="anemo-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small intermediate result so several branches read it once."""
+    checkpoint_root(df.sparkSession)
     # Persisted while checkpointing, so the input is computed once rather
     # than once for the count and again for the write.
     df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -45,18 +49,14 @@ def materialize(df):
         df.unpersist()
 
 
-def stage(df):
+def stage(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     For inputs that several passes read (and that are costly to recompute,
-    such as parsed JSON), the passes then scan narrow columnar files.  Without
-    a checkpoint folder the DataFrame is returned unchanged.
+    such as parsed JSON), the passes then scan narrow columnar files, and a
+    lost executor costs one reread instead of the whole lineage.
     """
-    import uuid
-
-    root = checkpoint_root(df.sparkSession)
-    if not root:
-        return df
-    path = f"{root.rstrip('/')}/anemo-stage-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/anemo-stage-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
