@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from anemo.session import stage
 
+#: Rows of small blocks that are compared in one go.
+TOGETHER = 192
+
 
 def bucket_links(members: DataFrame) -> DataFrame:
     """Link every member ``id`` of a ``bucket`` with the bucket's least id: columns ``a`` > ``b``.
@@ -83,33 +86,36 @@ def compared(rows: DataFrame, linked) -> DataFrame:
 
 
 def _blocks(batches):
-    """Whole blocks from batches sorted by block, several small ones at a time never mixed."""
-    held = []
+    """Whole blocks from batches sorted by block; small ones come together, up to ``TOGETHER`` rows."""
+    held = None
     for batch in batches:
-        if not batch.num_rows:
-            continue
         table = pa.Table.from_batches([batch])
-        keys = table["block"].to_numpy()
-        cuts = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
-        for low, high in zip(cuts[:-1], cuts[1:]):
-            if held and held[0]["block"][0].as_py() != keys[low]:
-                yield pa.concat_tables(held)
-                held = []
-            held.append(table.slice(low, high - low))
-    if held:
-        yield pa.concat_tables(held)
+        held = table if held is None else pa.concat_tables([held, table])
+        keys = held["block"].to_numpy()
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        # The last block may go on in the next batch.
+        if len(cuts):
+            yield from _together(held.slice(0, cuts[-1]), cuts)
+            held = held.slice(cuts[-1])
+    if held is not None and held.num_rows:
+        yield held
+
+
+def _together(table: pa.Table, ends: np.ndarray):
+    low = 0
+    while low < table.num_rows:
+        high = ends[max(np.searchsorted(ends, low + TOGETHER, "right") - 1, np.searchsorted(ends, low, "right"))]
+        yield table.slice(low, high - low)
+        low = high
 
 
 def _compare(table: pa.Table, linked) -> pa.RecordBatch:
-    ids = table["id"].to_numpy()
-    _, once = np.unique(ids, return_index=True)
-    if len(once) < len(ids):
-        table, ids = table.take(once), ids[once]
-    side, copies = table["side"].to_numpy(), table["copies"].to_numpy()
-    links = linked(table)
+    _, once = np.unique(np.stack([table["block"].to_numpy(), table["id"].to_numpy()]), axis=1, return_index=True)
+    table = table.take(np.sort(once))
+    ids, block, side, copies = (table[c].to_numpy() for c in ("id", "block", "side", "copies"))
+    alone = table["alone"].to_numpy()
+    links = linked(table) & (block[:, None] == block[None, :]) & (alone[:, None] | (side[:, None] != side[None, :]))
     np.fill_diagonal(links, False)
-    if not table["alone"][0].as_py():
-        links &= side[:, None] != side[None, :]
     count = links.astype(np.float64) @ copies.astype(np.float64)
     label, before = ids.copy(), None
     while before is None or (label != before).any():

@@ -22,7 +22,7 @@ REPEATS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILAR**DEPTH))
 #: Random orders of all shingles; the first shingle of a text in an order is a fair sample of its set.
 ORDERS = 64
 #: Members of a group that meet others in one task.
-BLOCK = 1000
+BLOCK = 500
 
 
 def samples(prints: np.ndarray, first: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ SIMILAR = 0.9
 #: Hash tables; lattice points that make up a key; how finely the lattice divides a projected unit vector.
 TABLES, POINTS, FINENESS = 24, 2, 1.5
 #: Members of a bucket that meet others in one task.
-BLOCK = 1000
+BLOCK = 250
 
 
 def even(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
