@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anemo.llm.graph import bucket_links, compared, components, in_blocks
+from anemo.llm.lookup import parted
 from anemo.llm.text import BASES, Prints, U, mixed, shingles, slices, words
 from anemo.session import stage
 
@@ -126,7 +127,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     groups = components(bucket_links(classes.select(F.explode("paths").alias("bucket"), F.col("doc_id").alias("id"))))
     blocks = in_blocks(stage(groups.select("id", F.col("component").alias("bucket"))), BLOCK)
     members = stage(blocks.join(classes.select(F.col("doc_id").alias("id"), "print", "copies"), "id"))
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"), "text").join(members, ["id", "print"])
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"), "text")
+    both = [F.col("id"), F.col("print")]
+    texts = parted(texts, both, members, both)[0].join(members, ["id", "print"])
     found = stage(compared(texts.select("id", "block", "side", "alone", "copies", "text"), alike))
     linked = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("other"))
@@ -148,6 +151,8 @@ def without_copies(docs: DataFrame) -> DataFrame:
     found = near_copies(docs).filter("not kept or repeats > 1")
     found = stage(found.select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), F.col("kept").alias("_kept")).distinct())
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"))
-    joined = rows.join(found, (F.col("_row.doc_id") == F.col("_id")) & (F.xxhash64("_row.text") == F.col("_print")), "left")
-    once = joined.filter("_kept").dropDuplicates(["_id", "_print"])
-    return joined.filter("_kept is null").unionByName(once).select("_row.*")
+    key = [F.col("_row.doc_id"), F.xxhash64("_row.text")]
+    likely, others = parted(rows, key, found, [F.col("_id"), F.col("_print")])
+    joined = likely.join(found, (key[0] == F.col("_id")) & (key[1] == F.col("_print")), "left")
+    once = joined.filter("_kept").dropDuplicates(["_id", "_print"]).select("_row")
+    return joined.filter("_kept is null").select("_row").union(once).union(others).select("_row.*")
