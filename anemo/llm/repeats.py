@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anemo.llm.lookup import parted
 from anemo.llm.text import Prints, U, mixed, slices
 from anemo.session import stage
 
@@ -132,8 +133,12 @@ def with_runs(texts: DataFrame, runs: DataFrame, how: str = "inner") -> DataFram
     """Texts with their ``runs`` as an array; texts of equal id and content share them."""
     held = [c for c in runs.columns if c not in ("doc_id", "print")]
     grouped = runs.groupBy(F.col("doc_id").alias("_id"), F.col("print").alias("_print")).agg(F.collect_set(F.struct(*held)).alias("runs"))
+    grouped = stage(grouped)
+    names = [F.col("doc_id"), F.col("print")]
+    likely, others = parted(texts.select("doc_id", "print", "text"), names, grouped, [F.col("_id"), F.col("_print")])
     on = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print"))
-    return texts.select("doc_id", "print", "text").join(grouped, on, how).select("doc_id", "print", "text", "runs")
+    joined = likely.join(grouped, on, how).select("doc_id", "print", "text", "runs")
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
 
 def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
