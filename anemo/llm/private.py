@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anemo.llm.lookup import parted
 from anemo.session import stage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -159,7 +160,9 @@ def redact(docs: DataFrame) -> DataFrame:
     spans = find(docs).filter(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), F.col("spans").alias("_spans"))
     spans = stage(spans.dropDuplicates(["_id", "_print"]))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"))
-    joined = rows.join(spans, F.col("_row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("_row.text") == F.col("_print")), "left")
+    key = [F.col("_row.doc_id"), F.xxhash64("_row.text")]
+    likely, others = parted(rows, key, spans, [F.col("_id"), F.col("_print")])
+    joined = likely.join(spans, key[0].eqNullSafe(F.col("_id")) & (key[1] == F.col("_print")), "left")
     at = names.index("text")
 
     def run(batches):
@@ -170,4 +173,4 @@ def redact(docs: DataFrame) -> DataFrame:
             columns[at] = pa.array(texts, columns[at].type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return joined.select("_row", "_spans").mapInArrow(run, docs.schema)
+    return joined.select("_row", "_spans").mapInArrow(run, docs.schema).union(others.select("_row.*"))
