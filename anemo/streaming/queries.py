@@ -9,6 +9,7 @@ adding rows twice.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import sys
 from collections.abc import Iterator
@@ -170,9 +171,16 @@ def live_tiles_stream(readings: DataFrame) -> DataFrame:
     )
 
 
-def _batch_folder_writer(path: str):
+def _batch_folder_writer(path: str, checkpoint: str):
+    """Write each batch to a folder of its own, so a batch that is run again replaces only itself.
+
+    Batches are numbered from 0 in every checkpoint, so the folder also names
+    the stream by its checkpoint.
+    """
+    stream = "s" + hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/stream={stream}/batch_id={batch_id}")
     return write
 
 
@@ -180,7 +188,7 @@ def start_live_tiles(readings: DataFrame, updates_path: str, checkpoint: str,
                      available_now: bool = False) -> StreamingQuery:
     """Write tile updates per micro-batch; :func:`current_tiles` reads the current tiles."""
     writer = (live_tiles_stream(readings).writeStream.outputMode("update")
-              .foreachBatch(_batch_folder_writer(updates_path)).option("checkpointLocation", checkpoint))
+              .foreachBatch(_batch_folder_writer(updates_path, checkpoint)).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
@@ -188,7 +196,7 @@ def current_tiles(spark: SparkSession, updates_path: str) -> DataFrame:
     """The newest update of every device's tile."""
     updates = spark.read.parquet(updates_path)
     latest = updates.groupBy("device_id").agg(
-        F.max_by(F.struct(*TILE_FIELDS), F.struct("batch_id", "enqueued_at")).alias("_t")
+        F.max_by(F.struct(*TILE_FIELDS), F.struct("enqueued_at", "batch_id")).alias("_t")
     )
     return latest.select("device_id", "_t.*")
 
@@ -237,7 +245,7 @@ def score_stream(readings: DataFrame, models: DataFrame) -> DataFrame:
 def start_scoring(readings: DataFrame, models: DataFrame, table_path: str, checkpoint: str,
                   available_now: bool = False) -> StreamingQuery:
     """Append every scored micro-batch to the rain-probability table, idempotently per batch."""
-    writer = (score_stream(readings, models).writeStream.foreachBatch(_batch_folder_writer(table_path))
+    writer = (score_stream(readings, models).writeStream.foreachBatch(_batch_folder_writer(table_path, checkpoint))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 

@@ -150,3 +150,7 @@ def test_scoring_stream_writes_each_batch_once(spark, tmp_dir):
     versions = dict(scored.groupBy("model_version").count().collect())
     assert versions == {1: 6, 2: 6}
     assert scored.where(F.col("model_version") == 1).agg(F.max("rain_probability")).first()[0] == 50.0
+    # A second stream into the same table, with its own checkpoint, numbers its batches from 0 too.
+    readings = hub.decode_messages(sq.read_envelopes(spark, landing))
+    sq.start_scoring(readings, models, out, os.path.join(tmp_dir, "other"), available_now=True).awaitTermination()
+    assert spark.read.parquet(out).count() == 24
