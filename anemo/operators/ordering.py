@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from anemo.session import checkpoint_root, materialize
+from anemo.session import materialize
 
 # Width of the default piece of a time-ordered key: one hour, in microseconds.
 PIECE_MICROS = 3_600_000_000
@@ -80,9 +80,6 @@ def split_hot_pieces(df: DataFrame, keys: Sequence[str], first: str | Column, pi
     """
     marked = df.withColumn("_coarse", piece)
     scaled = F.col("_coarse") * F.lit(parts)
-    if not checkpoint_root(df.sparkSession):
-        # Quantile cuts must be computed once for every branch to agree.
-        return marked, scaled
     counts = marked.groupBy(*keys, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
     hot = materialize(counts.where(F.col("_n") > max_rows).select(*keys, "_coarse"))
     if hot.count() == 0:
@@ -172,7 +169,11 @@ def sequence_rows(
         pieces = pieces.withColumn("_after", F.lead("_first").over(wk))
     pieces = pieces.drop("_n", "_last", "_first", *[f"_tot_{c}" for c in cumulative])
 
-    out = local.join(pieces, on=[*keys, "_piece"], how="inner").withColumn(
+    # Null keys and null leading times form pieces of their own, as they do in windows.
+    borders = [*keys, "_piece"]
+    pieces = pieces.withColumnsRenamed({c: f"_of_{c}" for c in borders})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in borders]
+    out = local.join(pieces, same).drop(*[f"_of_{c}" for c in borders]).withColumn(
         pos_col, (F.col("_offset") + F.col("_local")).cast("long")
     )
     for c in previous:

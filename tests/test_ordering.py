@@ -75,3 +75,9 @@ def test_interval_join_strategies_agree(spark):
     inner = interval_join(df, iv, "t", "s", "e", keys=["k"], how="inner")
     brute = df.join(iv, "k").where((F.col("t") >= F.col("s")) & (F.col("e").isNull() | (F.col("t") < F.col("e"))))
     assert inner.count() == brute.count()
+
+
+def test_rows_with_null_keys_or_times_are_numbered_too(spark):
+    rows = [("a", 1), ("a", None), (None, 5), (None, 7)]
+    got = sequence_rows(spark.createDataFrame(rows, "k string, t long"), ["k"], ["t"]).collect()
+    assert sorted((str(r.k), str(r.t), r.pos) for r in got) == [("None", "5", 0), ("None", "7", 1), ("a", "1", 1), ("a", "None", 0)]
