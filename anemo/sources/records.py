@@ -14,8 +14,10 @@ from pyspark.sql import types as T
 
 def _keys(text: Column) -> Column:
     # Top-level keys of a JSON object; null for anything that is not one
-    # complete object (cut-off text included).
-    return F.json_object_keys(text)
+    # complete object.  The key scan alone stops at the object's end, so the
+    # text must also be the only element of an array around it.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone, F.json_object_keys(text))
 
 
 def is_blank(text: Column) -> Column:

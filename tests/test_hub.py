@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from rows import T0, envelope, envelope_frame
 from anemo.operators import quality
 from anemo.sources import hub
@@ -46,3 +48,13 @@ def test_dedupe_restarts_and_loss(spark):
     loss = sorted((r.boot, r.received, r.expected, r.lost) for r in
                   quality.message_loss(hub.decode_messages(env, keep_body=True)).collect())
     assert loss == [(1, 3, 4, 1), (2, 2, 2, 0)]
+
+
+def test_only_one_complete_object_is_a_reading(spark):
+    # Made-up bodies with text after the object.
+    from anemo.sources.records import text_problem
+
+    good = '{"rec_time": "2026-04-01T00:00:00.000000"}'
+    rows = [(0, good), (1, good + " junk"), (2, good + good), (3, good + "}"), (4, f" {good} "), (5, f"{good},{good}")]
+    df = spark.createDataFrame(rows, "n int, body string").select("n", text_problem(F.col("body"), "empty").alias("problem"))
+    assert {r.n: r.problem for r in df.collect()} == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: None, 5: "malformed"}
