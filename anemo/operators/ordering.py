@@ -8,17 +8,13 @@ default), number rows within each piece, and stitch the pieces together with
 a small per-piece summary.  Pieces come from the data alone, so a recomputed
 task after an executor loss lands every row in the same piece again.
 
-``interval_join`` matches instants to the intervals of a small table
-(commands, model versions, boots).  The interval side is broadcast only
-behind a size check (the planner's estimate and adaptive execution's run-time
-size, or an explicit row count), and otherwise joined on keys and time
-buckets, so neither side is ever collected whole into one task.
+``interval_join`` matches instants to intervals (stop periods, boots) on key
+and hour, so no instant is tested against all intervals of its key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +30,8 @@ PIECE_MICROS = 3_600_000_000
 PIECE_MAX_ROWS = 2_000_000
 SUB_PIECES = 64
 
-# Interval tables up to this many rows are broadcast to every task.
-BROADCAST_INTERVALS_MAX_ROWS = 200_000
-
-# Bucket width in seconds for the bucketed interval join.
-INTERVAL_BUCKET_SECONDS = 86_400
+# Bucket width in seconds of the interval join.
+INTERVAL_BUCKET_SECONDS = 3_600
 
 
 def default_bucket(df: DataFrame, column: str | Column) -> Column:
@@ -206,9 +199,8 @@ def interval_join(
     time_col: str,
     start_col: str,
     end_col: str,
-    keys: Sequence[str] = (),
+    keys: Sequence[str],
     how: str = "left",
-    max_broadcast_rows: int | None = None,
     bucket_seconds: int = INTERVAL_BUCKET_SECONDS,
 ) -> DataFrame:
     """Join each point to the intervals with ``start <= time < end``.
@@ -216,47 +208,36 @@ def interval_join(
     A null ``end`` is open-ended.  ``keys`` must also match exactly.  ``how``
     is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-    Strategies:
-
-    * keyed, ``max_broadcast_rows`` None: an equi-join on ``keys`` with the
-      range as a join condition.  The planner broadcasts the interval side
-      when its size estimate is under the broadcast threshold, and adaptive
-      execution re-checks the real size at run time and splits skewed keys.
-    * ``max_broadcast_rows`` given (always for an unkeyed join): the
-      interval side is counted; up to that many rows it is broadcast, so the
-      points are never shuffled.
-    * beyond that count: intervals are exploded into time buckets and
-      joined on ``keys`` plus the bucket, which spreads a hot key over its
-      buckets.  Open intervals are clamped to the last point time.
+    Every interval is repeated for the time buckets it touches, and the join
+    is on ``keys`` and bucket.  So a point meets only the intervals of its own
+    hour, however many its key has, and a hot key spreads over its hours.
+    Intervals are first cut to the span of the points, which keeps open and
+    very long ones short.  Whether the interval side is broadcast is left to
+    the planner and to adaptive execution, which go by its size in bytes.
     """
-    keys = list(keys)
+    def bucket(c: Column) -> Column:
+        return F.floor(F.unix_seconds(c) / F.lit(int(bucket_seconds)))
+
+    first = points.select(F.min(time_col)).scalar()
+    last = points.select(F.max(time_col)).scalar()
+    pieces = (
+        intervals.withColumn("_from", bucket(F.greatest(F.col(start_col), first)))
+        .withColumn("_to", bucket(F.least(F.col(end_col), last)))
+        .where(F.col("_from") <= F.col("_to"))
+        .withColumn("_bucket", F.explode(F.sequence("_from", "_to")))
+        .drop("_from", "_to")
+        .alias("_i")
+    )
+    p = points.withColumn("_bucket", bucket(F.col(time_col))).alias("_p")
     t = F.col(f"_p.{time_col}")
-    s = F.col(f"_i.{start_col}")
-    e = F.col(f"_i.{end_col}")
-    in_range = (t >= s) & (e.isNull() | (t < e))
-    key_match = [F.col(f"_p.{k}") == F.col(f"_i.{k}") for k in keys]
-    p = points.alias("_p")
-    if keys and max_broadcast_rows is None:
-        joined = p.join(intervals.alias("_i"), reduce(lambda a, b: a & b, key_match, in_range), how)
-    elif intervals.count() <= (BROADCAST_INTERVALS_MAX_ROWS if max_broadcast_rows is None else max_broadcast_rows):
-        joined = p.join(F.broadcast(intervals.alias("_i")), reduce(lambda a, b: a & b, key_match, in_range), how)
-    else:
-        last = points.agg(F.max(time_col)).first()[0]
-        sec = F.lit(int(bucket_seconds))
-        first_bucket = F.floor(F.unix_seconds(F.col(start_col)) / sec)
-        last_bucket = F.floor(
-            F.unix_seconds(F.coalesce(F.col(end_col), F.lit(last).cast("timestamp"))) / sec
-        )
-        iv = intervals.withColumn(
-            "_bucket", F.explode(F.sequence(first_bucket, F.greatest(first_bucket, last_bucket)))
-        ).alias("_i")
-        p = points.withColumn("_bucket", F.floor(F.unix_seconds(F.col(time_col)) / sec)).alias("_p")
-        cond = reduce(lambda a, b: a & b, key_match, in_range & (F.col("_p._bucket") == F.col("_i._bucket")))
-        joined = p.join(iv, cond, how)
-        if how in ("left_semi", "left_anti"):
-            joined = joined.drop("_bucket")
-        else:
-            joined = joined.drop(F.col("_p._bucket")).drop(F.col("_i._bucket"))
+    end = F.col(f"_i.{end_col}")
+    cond = (t >= F.col(f"_i.{start_col}")) & (end.isNull() | (t < end))
+    for k in [*keys, "_bucket"]:
+        cond = cond & (F.col(f"_p.{k}") == F.col(f"_i.{k}"))
+    joined = p.join(pieces, cond, how)
     if how in ("left_semi", "left_anti"):
-        return joined
-    return joined.select("_p.*", *[F.col(f"_i.{c}") for c in intervals.columns if c not in keys])
+        return joined.drop("_bucket")
+    return joined.select(
+        *[F.col(f"_p.{c}") for c in points.columns],
+        *[F.col(f"_i.{c}") for c in intervals.columns if c not in keys],
+    )

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anemo.functions.columns import COMPASS_LABELS, TEMPERATURE_ALERT_C, hour_ending
+from anemo.functions.columns import COMPASS_LABELS, TEMPERATURE_ALERT_C, hour_ending, marker_seq, message_marker
 from anemo.operators.ordering import interval_join, sequence_rows
+from anemo.operators.rain import MAX_CLOCK_GAP_HOURS
 from anemo.session import stage
 from anemo.sources.archive import folder_hour
+from anemo.sources.records import local_time
 
 
 def dedupe_messages(hub: DataFrame) -> DataFrame:
@@ -58,29 +60,67 @@ def device_restarts(readings_with_body: DataFrame) -> DataFrame:
     )
 
 
-def message_loss(readings_with_body: DataFrame) -> DataFrame:
+def _number(column: str) -> Column:
+    return marker_seq(message_marker(column))
+
+
+def message_loss(envelopes: DataFrame) -> DataFrame:
     """Estimated messages lost between device and hub, per device and boot.
 
-    A boot starts at the first arrival of each distinct seq-0 message; every
-    distinct numbered message belongs to the latest boot that started at or
-    before its first arrival.  Within a boot the counter should run 0..max, so
-    ``expected = max_seq + 1`` and ``lost = expected - received``.
-    Messages that arrive before any boot of their device form boot 0.
-    Distinct messages are staged once (bodies reduced to a hash after the
-    exact grouping), since both the boots and the assignment read them.
+    Every delivery counts as arrived, whatever its body holds.  A message is
+    numbered by its message id or else by its correlation id, and the counter
+    starts at 0 with every boot.  ``lost`` is the count of numbers up to the
+    boot's highest that never arrived, less the ``unnumbered`` messages that
+    did.  Messages sent before any known boot form boot 0.
+
+    Buffered messages can arrive after the next boot, so messages are placed
+    by the time they were sent: the device clock in the body, or, where that
+    is missing or unset, the arrival time moved by the device's usual offset.
     """
-    msgs = stage(readings_with_body.where(F.col("seq").isNotNull()).groupBy("device_id", "seq", "body").agg(
-        F.min("enqueued_at").alias("first_at")
-    ).select("device_id", "seq", F.xxhash64("body").alias("body_hash"), "first_at"))
-    boots = msgs.where(F.col("seq") == 0).select("device_id", F.col("first_at").alias("boot_at"))
-    boots = sequence_rows(boots, ["device_id"], ["boot_at"], pos_col="boot", following=["boot_at"],
-                          max_piece_rows=None).withColumn("boot", F.col("boot") + 1)
-    assigned = interval_join(msgs, boots, "first_at", "boot_at", "next_boot_at", keys=["device_id"], how="left")
-    return assigned.groupBy("device_id", F.coalesce(F.col("boot"), F.lit(0)).alias("boot")).agg(
+    clock = F.unix_micros(local_time(F.get_json_object("body", "$.rec_time")).cast("timestamp"))
+    arrived = F.unix_micros("enqueued_at")
+    ahead = F.when(F.abs(clock - arrived) <= MAX_CLOCK_GAP_HOURS * 3_600_000_000, clock - arrived)
+    arrivals = stage(envelopes.select(
+        "device_id", F.coalesce(_number("message_id"), _number("correlation_id")).alias("seq"),
+        arrived.alias("arrived"), ahead.alias("ahead"), F.xxhash64("body").alias("body_hash"),
+    ).distinct())
+    # The least delayed message shows how far the device clock is ahead of UTC.
+    offsets = arrivals.groupBy("device_id").agg(F.coalesce(F.max("ahead"), F.lit(0)).alias("offset"))
+    sent = F.timestamp_micros(F.col("arrived") + F.coalesce("ahead", "offset"))
+    msgs = stage(arrivals.join(offsets, "device_id").select("device_id", "seq", "body_hash", sent.alias("sent_at")))
+
+    # A retry repeats the body; bodies without a clock are told apart by their hour.
+    hour = F.date_trunc("hour", "sent_at")
+    boots = msgs.where(F.col("seq") == 0).groupBy("device_id", "body_hash", hour).agg(F.min("sent_at").alias("boot_at"))
+    boots = sequence_rows(boots.select("device_id", "boot_at").distinct(), ["device_id"], ["boot_at"], pos_col="boot",
+                          following=["boot_at"]).withColumn("boot", F.col("boot") + 1)
+    placed = interval_join(msgs, boots, "sent_at", "boot_at", "next_boot_at", keys=["device_id"])
+    unseen = F.col("expected") - F.col("received") - F.col("unnumbered")
+    return placed.groupBy("device_id", F.coalesce("boot", F.lit(0)).alias("boot")).agg(
         F.min("boot_at").alias("boot_at"),
         F.countDistinct("seq").alias("received"),
-        (F.max("seq") + 1).alias("expected"),
-    ).withColumn("lost", F.greatest(F.col("expected") - F.col("received"), F.lit(0)))
+        F.countDistinct(F.when(F.col("seq").isNull(), F.struct("body_hash", "sent_at"))).alias("unnumbered"),
+        F.coalesce(F.max("seq") + 1, F.lit(0)).alias("expected"),
+    ).withColumn("lost", F.greatest(unseen, F.lit(0)))
+
+
+def delivery_gaps(log: DataFrame) -> DataFrame:
+    """Messages missing from the delivery log, per device and boot.
+
+    The log names each boot, so the counts are exact up to the highest number
+    that arrived.  A message is numbered by its message id or else by its
+    correlation id; deliveries with neither are counted as ``unnumbered``.
+    """
+    deliveries = log.select(
+        "device_id", "boot_id", "partition_id", "sequence_number",
+        F.coalesce(_number("message_id"), _number("correlation_id")).alias("seq"),
+    ).distinct()
+    per_number = deliveries.groupBy("device_id", "boot_id", "seq").agg(F.count(F.lit(1)).alias("_n"))
+    return per_number.groupBy("device_id", "boot_id").agg(
+        F.count("seq").alias("received"),
+        F.coalesce(F.sum(F.when(F.col("seq").isNull(), F.col("_n"))), F.lit(0)).alias("unnumbered"),
+        F.coalesce(F.max("seq") + 1, F.lit(0)).alias("expected"),
+    ).withColumn("missing", F.col("expected") - F.col("received"))
 
 
 def missing_hours(records: DataFrame) -> DataFrame:

@@ -143,19 +143,15 @@ def command_switch_periods(commands: DataFrame) -> DataFrame:
     )
 
 
-def gate_readings(raw: DataFrame, commands: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def gate_readings(raw: DataFrame, commands: DataFrame) -> DataFrame:
     """Drop readings taken while their device was switched off by a stop command.
 
     A command in the same second as a reading already applies to it.  The
-    readings meet the switch-period table in an interval anti-join on the
-    device; see :func:`anemo.operators.ordering.interval_join` for how
-    ``max_broadcast_rows`` picks the strategy.
+    readings meet the switch periods in an anti-join on device and hour, so
+    each is tested only against the periods of its own hour.
     """
-    periods = command_switch_periods(commands)
-    return interval_join(
-        raw, periods, "idx", "stopped_at", "resumed_at", keys=["device_id"], how="left_anti",
-        max_broadcast_rows=max_broadcast_rows,
-    )
+    periods = command_switch_periods(commands).select("device_id", "stopped_at", "resumed_at")
+    return interval_join(raw, periods, "idx", "stopped_at", "resumed_at", keys=["device_id"], how="left_anti")
 
 
 def number_messages(sent: DataFrame) -> DataFrame:

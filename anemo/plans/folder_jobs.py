@@ -25,7 +25,7 @@ from anemo.functions.columns import (
     temperature_alert as _temperature_alert,
     wind_kph as _wind_kph,
 )
-from anemo.operators import quality, readings as rd, scoring, serving, summary
+from anemo.operators import quality, rain, readings as rd, scoring, serving, summary
 from anemo.plans import jobs, views
 from anemo.session import configure
 from anemo.sources import archive, hub
@@ -204,7 +204,12 @@ def device_restarts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_loss(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.message_loss(hub.decode_messages(_hub(spark, folder), keep_body=True))
+    return quality.message_loss(_hub(spark, folder))
+
+
+def delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return quality.delivery_gaps(table(spark, folder, "delivery_log"))
 
 
 def unregistered_devices(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,6 +251,11 @@ def rain_probability(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.rain_probability(hub.decode_messages(_hub(spark, folder)), table(spark, folder, "rain_model"))
 
 
+def rain_onset_alerts(spark: SparkSession, folder: str, threshold: float = 60.0, dry_hours: int = 6) -> DataFrame:
+    readings = _readings(spark, folder, "device_id", "enqueued_at", *scoring.FEATURES)
+    return scoring.rain_onset_alerts(readings, table(spark, folder, "rain_model"), threshold, dry_hours)
+
+
 def hourly_with_rain_probability(spark: SparkSession, folder: str) -> DataFrame:
     scored = rain_probability(spark, folder)
     return serving.hourly_with_rain_probability(table(spark, folder, "hourly_serving"), scored)
@@ -332,6 +342,14 @@ def wind_rose_daily(spark: SparkSession, folder: str) -> DataFrame:
     return quality.wind_rose_daily(_records(spark, folder))
 
 
+def rain_events(spark: SparkSession, folder: str) -> DataFrame:
+    return rain.rain_events(_records(spark, folder))
+
+
+def rain_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.rain_model_backtest(_records(spark, folder), table(spark, folder, "rain_model"))
+
+
 def rain_model_fit(spark: SparkSession, folder: str, model_version: int = 4) -> DataFrame:
     """Fit a rain model on the whole archive, in force from the end of its history."""
     recs = archive_messages(spark, folder)

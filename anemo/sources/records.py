@@ -39,10 +39,11 @@ PARSED = "_parsed"
 def with_parsed(df, text: Column, schema) -> "DataFrame":
     """Add the text parsed with ``schema`` as one struct column.
 
-    Fields are then read from that column, so the text is parsed once per
-    row rather than once per extracted field.
+    The column comes out of a one-element ``explode``.  Later filters on its
+    fields stay above that step; otherwise the optimizer would move them below
+    and parse the text again for every field they name.
     """
-    return df.withColumn(PARSED, F.from_json(text, schema))
+    return df.select("*", F.explode(F.array(F.from_json(text, schema))).alias(PARSED))
 
 
 def text_problem(text: Column, blank_label: str) -> Column:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "stations", "raw_readings", "hub_messages", "archive_lines",
-    "device_commands", "hourly_serving", "rain_model",
+    "device_commands", "hourly_serving", "rain_model", "delivery_log",
 ]
 
 

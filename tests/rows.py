@@ -40,6 +40,7 @@ def body(device="ws-1", rec="2026-03-30T20:00:00.000000", temp=20.0, hum=60, pre
 
 
 def envelope(device="ws-1", n=0, at=T0, part=0, seqno=0, props=None, text=None, **kw):
+    kw.setdefault("rec", (at + timedelta(hours=10)).strftime("%Y-%m-%dT%H:%M:%S.%f"))
     return (device, f"message_{n}", f"correlation_{n}", at, part, seqno,
             props if props is not None else {"temperatureAlert": "false"},
             text if text is not None else body(device=device, **kw))

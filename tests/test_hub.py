@@ -30,9 +30,10 @@ def test_decode_and_quarantine(spark):
 def test_dedupe_restarts_and_loss(spark):
     at = lambda m: T0 + timedelta(minutes=m)
     naive = lambda m: at(m).replace(tzinfo=None)
+    first = "2026-03-30T20:00:00.000000"
     rows = [
-        envelope(n=0, at=at(0), seqno=1, rain=1.0),
-        envelope(n=0, at=at(1), seqno=9, rain=1.0),
+        envelope(n=0, at=at(0), seqno=1, rain=1.0, rec=first),
+        envelope(n=0, at=at(1), seqno=9, rain=1.0, rec=first),
         envelope(n=1, at=at(2), seqno=2, rain=1.1),
         envelope(n=3, at=at(3), seqno=3, rain=1.2),
         envelope(n=0, at=at(10), seqno=4, rain=5.0),
@@ -45,11 +46,30 @@ def test_dedupe_restarts_and_loss(spark):
     assert d[("message_0", 1)] == (2, 2) and d[("message_1", 5)] == (2, 1) and len(d) == 5
     boots = quality.device_restarts(hub.decode_messages(env, keep_body=True)).first()
     assert (boots.boots, boots.first_boot_at, boots.last_boot_at) == (2, naive(0), naive(10))
-    loss = sorted((r.boot, r.received, r.expected, r.lost) for r in
-                  quality.message_loss(hub.decode_messages(env, keep_body=True)).collect())
+    loss = sorted((r.boot, r.received, r.expected, r.lost) for r in quality.message_loss(env).collect())
     assert loss == [(1, 3, 4, 1), (2, 2, 2, 0)]
 
 
+def test_whatever_reached_the_hub_is_not_lost(spark):
+    # Made-up deliveries: of numbers 0 to 6 only 5 never arrived.
+    at = lambda m: T0 + timedelta(minutes=m)
+    unnumbered = list(envelope(n=4, at=at(4), seqno=4))
+    unnumbered[1:3] = ["m4", None]
+    rows = [
+        envelope(n=0, at=at(0), seqno=0),
+        envelope(n=1, at=at(1), seqno=1, text='{"heartbeat": true}'),
+        envelope(n=2, at=at(2), seqno=2, text='{"deviceId": "ws-1","rec_ti'),
+        envelope(n=3, at=at(3), seqno=3, text=""),
+        tuple(unnumbered),
+        # Sent before the restart, delivered two hours after it.
+        envelope(n=6, at=at(130), seqno=9, rec="2026-03-30T20:06:00.000000"),
+        envelope(n=0, at=at(10), seqno=7, rain=5.0),
+        envelope(n=1, at=at(11), seqno=8, rain=5.0),
+    ]
+    loss = quality.message_loss(envelope_frame(spark, rows)).collect()
+    assert sorted((r.boot, r.received, r.unnumbered, r.expected, r.lost) for r in loss) == [(1, 5, 1, 7, 1), (2, 2, 0, 2, 0)]
+
+
 def test_only_one_complete_object_is_a_reading(spark):
     # Made-up bodies with text after the object.
     from anemo.sources.records import text_problem

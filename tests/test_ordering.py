@@ -59,7 +59,7 @@ def test_positions_without_keys(spark):
     assert got == ref
 
 
-def test_interval_join_strategies_agree(spark):
+def test_interval_join_matches_brute_force(spark):
     df = make_rows(spark, n=800)
     base = datetime(2026, 3, 27, tzinfo=timezone.utc)
     iv = spark.createDataFrame(
@@ -67,14 +67,18 @@ def test_interval_join_strategies_agree(spark):
          ("hot", base + timedelta(days=5), None, 2),
          ("d1", base, base + timedelta(hours=7), 3)],
         "k string, s timestamp, e timestamp, label int")
-    for how in ("left", "inner", "left_anti", "left_semi"):
-        small = interval_join(df, iv, "t", "s", "e", keys=["k"], how=how)
-        large = interval_join(df, iv, "t", "s", "e", keys=["k"], how=how, max_broadcast_rows=-1,
-                              bucket_seconds=3600)
-        assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
-    inner = interval_join(df, iv, "t", "s", "e", keys=["k"], how="inner")
-    brute = df.join(iv, "k").where((F.col("t") >= F.col("s")) & (F.col("e").isNull() | (F.col("t") < F.col("e"))))
-    assert inner.count() == brute.count()
+    inside = (F.col("t") >= F.col("s")) & (F.col("e").isNull() | (F.col("t") < F.col("e")))
+    brute = df.join(iv.withColumnRenamed("k", "k2"), (F.col("k") == F.col("k2")) & inside, "left").drop("k2")
+    got = {how: interval_join(df, iv, "t", "s", "e", keys=["k"], how=how)
+           for how in ("left", "inner", "left_anti", "left_semi")}
+
+    def rows(frame):
+        return sorted(map(tuple, frame.collect()), key=str)
+
+    assert rows(got["left"]) == rows(brute)
+    assert rows(got["inner"]) == rows(brute.where("label is not null"))
+    assert rows(got["left_anti"]) == rows(brute.where("label is null").select(df.columns))
+    assert rows(got["left_semi"]) == rows(brute.where("label is not null").select(df.columns))
 
 
 def test_rows_with_null_keys_or_times_are_numbered_too(spark):

@@ -53,14 +53,22 @@ def test_gate_by_commands(spark):
     assert periods == [("ws-1", 1, False), ("ws-1", 6, True), ("ws-2", 7, False)]
 
 
-def test_gate_without_broadcast_matches(spark):
+def test_gate_with_thousands_of_stop_periods_on_one_device(spark):
+    # Off during every odd minute, on during every even one.
+    cmds = commands_frame(spark, [("ws-1", m, T0 + timedelta(minutes=m), "stop" if m % 2 else "start")
+                                  for m in range(6000)])
+    raw = raw_frame(spark, [raw_row(rid=m, idx=T0 + timedelta(minutes=m, seconds=30)) for m in range(0, 6000, 7)])
+    kept = sorted(r.reading_id for r in rd.gate_readings(raw, cmds).collect())
+    assert kept == list(range(0, 6000, 14))
+    assert "device_id" in raw.columns and rd.gate_readings(raw, cmds).columns == raw.columns
+
+
+def test_gate_over_long_and_open_periods(spark):
     ts = lambda d, h: T0 + timedelta(days=d, hours=h)
     cmds = commands_frame(spark, [("ws-1", 1, ts(0, 1), "stop"), ("ws-1", 2, ts(2, 5), "start"),
                                   ("ws-1", 3, ts(3, 0), "stop")])
     raw = raw_frame(spark, [raw_row(rid=i, idx=ts(0, 0) + timedelta(hours=3 * i)) for i in range(40)])
-    small = sorted(r.reading_id for r in rd.gate_readings(raw, cmds).collect())
-    large = sorted(r.reading_id for r in rd.gate_readings(raw, cmds, max_broadcast_rows=-1).collect())
-    assert small == large == [0] + list(range(18, 24))
+    assert sorted(r.reading_id for r in rd.gate_readings(raw, cmds).collect()) == [0] + list(range(18, 24))
 
 
 def test_numbering_skips_dropped_and_counts_copies(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rows import T0, envelope, envelope_frame
 from anemo.operators import quality, readings, scoring, serving
 from anemo.plans import folder_jobs as fj
+from anemo.schemas import RAIN_MODEL
 from anemo.sources import hub
 from anemo.sources.tables import table
 
@@ -127,14 +128,28 @@ def test_rain_probability_uses_version_in_force(spark):
     assert got[0] == (None, None) and got[1] == (1, 50.0) and got[2][0] == 2 and abs(got[2][1] - 73.1058) < 1e-3
 
 
-def test_scoring_paths_agree(spark, data_dir, monkeypatch):
+def test_of_versions_valid_from_one_instant_the_greatest_is_in_force(spark):
+    env = envelope_frame(spark, [envelope(n=0, at=T0 + timedelta(minutes=1), seqno=0)])
+    for n in (2, 200):
+        rows = [(v, T0, float(v), 0.0, 0.0, 0.0, 0.0, 0.0, 0.0) for v in range(1, n + 1)]
+        got = scoring.rain_probability(hub.decode_messages(env), spark.createDataFrame(rows, RAIN_MODEL)).first()
+        assert got.model_version == n
+
+
+def test_each_body_is_parsed_once(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    msgs = hub.decode_messages(table(spark, folder, "hub_messages"))
-    models = table(spark, folder, "rain_model")
-    inline = sorted(map(tuple, scoring.rain_probability(msgs, models).collect()), key=str)
-    monkeypatch.setattr(scoring, "MAX_INLINE_VERSIONS", 0)
-    joined = sorted(map(tuple, scoring.rain_probability(msgs, models).collect()), key=str)
-    assert len(inline) == len(joined)
-    for a, b in zip(inline, joined):
-        assert a[:7] == b[:7]
-        assert (a[7] is None and b[7] is None) or abs(a[7] - b[7]) < 1e-9
+    for job in (fj.rain_probability, fj.rain_last_hour, fj.late_arrivals):
+        plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1, plan
+
+
+def test_backtest_counts_and_scores(spark):
+    # One device, a reading an hour; it rains in hours 2 and 3, and the counter is reset in hour 4.
+    rain = [1.0, 1.0, 1.5, 2.0, 0.0, 0.0]
+    env = envelope_frame(spark, [envelope(n=i, at=T0 + timedelta(hours=i), seqno=i, rain=r) for i, r in enumerate(rain)])
+    even = (1, T0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)
+    models = spark.createDataFrame([even], RAIN_MODEL)
+    got = scoring.rain_model_backtest(hub.decode_messages(env), models).first()
+    assert tuple(got) == (1, 5, 2, 50.0, 0.25)
+    none = scoring.rain_model_backtest(hub.decode_messages(env.limit(0)), models).first()
+    assert tuple(none) == (1, 0, 0, None, None)
