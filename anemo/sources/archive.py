@@ -132,10 +132,10 @@ def hour_glob(root: str, hour: datetime) -> str:
     return f"{root.rstrip('/')}/{{{y},year={y}}}/{{{m},month={m}}}/{{{d},day={d}}}/{{{hh},hour={hh}}}/*.json"
 
 
-def read_hour_lines(spark: SparkSession, root: str, hour: datetime) -> DataFrame:
+def read_hour_lines(spark: SparkSession, root: str, hour: datetime, line_numbers: bool = True) -> DataFrame:
     """Lines of the files in one hour folder; an absent folder gives no rows."""
     try:
-        return read_lines(spark, hour_glob(root, hour), root=root)
+        return read_lines(spark, hour_glob(root, hour), root=root, line_numbers=line_numbers)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return _empty_lines(spark)
@@ -153,7 +153,7 @@ def read_hour(spark: SparkSession, root: str, hour: datetime) -> DataFrame:
     The folder is chosen by the hour in its name, so late records filed there
     are included and records of that hour filed elsewhere are not.
     """
-    return parse_records(read_hour_lines(spark, root, hour)).drop("source_file", "line_no")
+    return parse_records(read_hour_lines(spark, root, hour, line_numbers=False)).drop("source_file", "line_no")
 
 
 def previous_hour(now: datetime) -> datetime:

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 import pytest
 
 from anemo.operators import summary
+from anemo.plans import jobs
 from anemo.schemas import ARCHIVE_LINE
 from anemo.sources import archive
 
@@ -169,3 +170,49 @@ def test_marker_join_per_file_scope(spark):
         ("ws-0", datetime(2018, 7, 12, 12), datetime(2018, 7, 12, 2), 0.6, 10.0, 10.5, 22.0, 3.1, 81, 82,
          1012.8, 1013.1),
     ]
+
+
+def archive_folder(spark, tmp_dir):
+    """Two files in one hour folder, the second with a repeated record and a cut-off line."""
+    folder = os.path.join(tmp_dir, FOLDER)
+    os.makedirs(folder)
+    recs = [record(*r) for r in HOUR]
+    for name, texts in {"0_a.json": recs, "1_b.json": [recs[0], '{"deviceId": "ws-0","rec_ti']}.items():
+        with open(os.path.join(folder, name), "w") as out:
+            out.write("\n".join(texts) + "\n")
+    return os.path.join(tmp_dir, "rawdata")
+
+
+def test_hourly_job_appends_what_it_returns(spark, tmp_dir):
+    root, serving = archive_folder(spark, tmp_dir), os.path.join(tmp_dir, "serving")
+    now = datetime(2018, 7, 12, 2, 10, tzinfo=timezone.utc)
+    rows = jobs.hourly_summary_job(spark, root, now, serving).collect()
+    assert len(rows) == 1 and spark.read.parquet(serving).collect() == rows
+    jobs.hourly_summary_job(spark, root, now, serving)
+    assert spark.read.parquet(serving).collect() == rows * 2
+
+
+def test_hour_is_read_in_one_scan_and_one_shuffle(spark, tmp_dir):
+    root = archive_folder(spark, tmp_dir)
+    hour = summary.hourly_summary(archive.read_hour(spark, root, datetime(2018, 7, 12, 1, tzinfo=timezone.utc)))
+    plan = hour._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_backfill_of_single_files_gives_partial_rows(spark, tmp_dir):
+    appended = []
+    jobs.backfill_files_job(spark, archive_folder(spark, tmp_dir), lambda rows: appended.extend(rows.collect()))
+    assert sorted(r.temp_max for r in appended) == [10.2, 10.5]
+
+
+def test_compaction_merges_formats_and_files(spark, tmp_dir):
+    new, old = record(*HOUR[0], spelling="MessageId"), record(*HOUR[0])
+    late = lines(spark, [old, "{"], path="rawdata/2018/07/12/04/0_c.json")
+    texts = lines(spark, [new, record(*HOUR[1])]).unionByName(late)
+    runs = [[os.path.join(tmp_dir, f"{kind}{n}") for kind in ("table", "bad")] for n in range(2)]
+    first, second = (sorted(jobs.compact_archive(spark, texts, *paths).collect()) for paths in runs)
+    assert first == second
+    assert [(r.hour_start, r.seq, r.copies) for r in first] == [
+        (datetime(2018, 7, 12, 1), 98, 2), (datetime(2018, 7, 12, 1), 99, 1)]
+    bad = spark.read.parquet(runs[0][1]).collect()
+    assert [(r.path, r.line_no, r.reason) for r in bad] == [("rawdata/2018/07/12/04/0_c.json", 2, "malformed")]
