@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anemo.functions.columns import half_up_mean, hour_ending
 from anemo.schemas import HOURLY_COLUMNS
+from anemo.session import stage
 
 _HOUR_US = 3_600_000_000
+_MINUTE_US = 60_000_000
 PERIODS = ("hour", "day", "week", "month")
 
 
@@ -46,26 +48,58 @@ def rollup(hourly: DataFrame, period: str) -> DataFrame:
     )
 
 
+def _minute(micros: str) -> Column:
+    return F.floor(F.col(micros) / F.lit(_MINUTE_US))
+
+
+def _earlier_minutes(gauge: DataFrame) -> DataFrame:
+    # Per device and minute with readings: counter range over the 59 minutes before it.
+    # Each minute is copied into the next hour, which then holds all it looks back on.
+    minutes = (
+        gauge.groupBy("device_id", _minute("_t").alias("_minute"))
+        .agg(F.min("rain_total").alias("_min"), F.max("rain_total").alias("_max"))
+        .withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumn("_hour", F.floor(F.col("_minute") / 60) + F.col("_copy"))
+    )
+    before = Window.partitionBy("device_id", "_hour").orderBy("_minute").rangeBetween(-59, -1)
+    return minutes.select(
+        "device_id", "_minute", "_copy", F.min("_min").over(before).alias("_low"), F.max("_max").over(before).alias("_high")
+    ).where(F.col("_copy") == 0).drop("_copy")
+
+
 def rain_last_hour(readings: DataFrame) -> DataFrame:
-    """Rain-counter range over the trailing hour of each reading, both ends included.
+    """Rain-counter range over the trailing hour of each delivery, both ends included.
 
-    The window is partitioned by device and enqueue hour, and every reading is
-    also copied into the following hour's partition, so each partition holds
-    all it needs and no device's history is sorted in one task.
+    Takes one row per delivery.  The hour is put together from the part of a
+    minute at each end and the 59 whole minutes between, so a task holds a
+    minute of a device's readings, or two hours of its minutes, and the work
+    grows in step with the readings however often a device reports.
     """
-    r = readings.where(F.col("rain_total").isNotNull()).select(
+    # Staged, since both the ends and the whole minutes read it.
+    gauge = stage(readings.where(F.col("rain_total").isNotNull()).select(
         "partition_id", "sequence_number", "device_id", "enqueued_at", "rain_total",
         F.unix_micros("enqueued_at").alias("_t"),
+    ))
+    # Both ends of each delivery's hour; the early end carries no reading of its own.
+    ends = (
+        gauge.withColumn("_back", F.explode(F.array(F.lit(0), F.lit(_HOUR_US))))
+        .withColumn("_t", F.col("_t") - F.col("_back"))
+        .withColumn("_minute", _minute("_t"))
     )
-    hour = F.floor(F.col("_t") / F.lit(_HOUR_US))
-    both = r.withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
-        "_bucket", hour + F.col("_copy")
+    late = F.col("_back") == 0
+    counter = F.when(late, F.col("rain_total"))
+    minute = Window.partitionBy("device_id", "_minute")
+    until, since = minute.orderBy("_t"), minute.orderBy(F.desc("_t"))
+    ends = ends.select(
+        "partition_id", "sequence_number", "device_id", "enqueued_at", "_minute", "_back",
+        F.when(late, F.min(counter).over(until)).otherwise(F.min(counter).over(since)).alias("_from"),
+        F.when(late, F.max(counter).over(until)).otherwise(F.max(counter).over(since)).alias("_to"),
     )
-    w = Window.partitionBy("device_id", "_bucket").orderBy("_t").rangeBetween(-_HOUR_US, 0)
-    return (
-        both.withColumn("rain_last_hour", F.max("rain_total").over(w) - F.min("rain_total").over(w))
-        .where(F.col("_copy") == 0)
-        .select("partition_id", "sequence_number", "device_id", "enqueued_at", "rain_last_hour")
+    whole = ends.join(_earlier_minutes(gauge), ["device_id", "_minute"], "left")
+    low = F.least("_from", F.when(late, F.col("_low")))
+    high = F.greatest("_to", F.when(late, F.col("_high")))
+    return whole.groupBy("partition_id", "sequence_number", "device_id", "enqueued_at").agg(
+        (F.max(high) - F.min(low)).alias("rain_last_hour")
     )
 
 
