@@ -154,3 +154,31 @@ def test_scoring_stream_writes_each_batch_once(spark, tmp_dir):
     readings = hub.decode_messages(sq.read_envelopes(spark, landing))
     sq.start_scoring(readings, models, out, os.path.join(tmp_dir, "other"), available_now=True).awaitTermination()
     assert spark.read.parquet(out).count() == 24
+
+
+def test_stateful_streams_carry_on_after_a_restart(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+
+    def run(name):
+        """Start each stream on what has landed, stop when it is read, and return the outputs so far."""
+        readings = hub.decode_messages(sq.read_envelopes(spark, landing, max_files_per_trigger=1))
+        at = lambda kind: os.path.join(tmp_dir, name, kind)
+        for q in [
+            sq.start_append(sq.hourly_stream(readings), at("hourly"), at("ck-hourly"), available_now=True),
+            sq.start_append(sq.rain_windows_stream(readings), at("rain"), at("ck-rain"), available_now=True),
+            sq.start_live_tiles(readings, at("tiles"), at("ck-tiles"), available_now=True),
+        ]:
+            q.awaitTermination()
+        frames = [spark.read.parquet(at("hourly")), spark.read.parquet(at("rain")), sq.current_tiles(spark, at("tiles"))]
+        return [rows_of(f, f.columns) for f in frames]
+
+    # The stop falls inside an hour, so its summary needs readings from before and after.
+    land(spark, landing, deliveries(0, 25))
+    run("stopped")
+    land(spark, landing, deliveries(25, 25))
+    land(spark, landing, [envelope(device="closing", n=0, at=T0 + timedelta(days=2), part=3, seqno=0)])
+    hourly, rain, tiles = run("stopped")
+    assert [hourly, rain, tiles] == run("unbroken")
+    batch = summary.hourly_summary(hub.decode_messages(envelope_frame(spark, deliveries(0, 50))))
+    assert hourly == rows_of(batch, batch.columns) and rain and len(tiles) == 2
