@@ -227,28 +227,29 @@ def clock_skew(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """How far each registered device's wall clock strays from its site's local time.
 
     skew = rec_time - (idx + utc_offset_minutes) in seconds.  The median is
-    exact: the one or two middle rows are picked by position, which the
-    range-partitioned numbering finds without gathering a device in one task.
+    exact: running counts over the distinct skews find the one or two that
+    hold the middle positions.
     """
     wall = F.unix_micros(F.col("rec_time").cast("timestamp"))
     local = F.unix_micros("idx") + F.col("utc_offset_minutes").cast("long") * 60_000_000
     readings = raw.select("device_id", "reading_id", "idx", "rec_time").distinct().join(
         stations.select("device_id", "utc_offset_minutes"), "device_id", "inner"
     ).select("device_id", ((wall - local) / 1_000_000.0).alias("skew"))
-    stats = readings.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("readings"),
+    # A steady clock repeats few skews, so equal ones are counted before any are ordered.
+    counted = readings.groupBy("device_id", "skew").agg(F.count(F.lit(1)).alias("n"))
+    stats = counted.groupBy("device_id").agg(
+        F.sum("n").alias("readings"),
         F.min("skew").alias("skew_min_s"),
         F.max("skew").alias("skew_max_s"),
     )
-    # Pieces of one millisecond of skew: a device whose clock sits steady
-    # still spreads over many pieces.
-    ranked = sequence_rows(readings, ["device_id"], ["skew"], bucket=F.floor(F.col("skew") * 1000))
+    ranked = sequence_rows(counted, ["device_id"], ["skew"], bucket=F.floor("skew"), cumulative=["n"])
+
+    def holds(position: Column) -> Column:
+        return (position >= F.col("cum_n") - F.col("n")) & (position < F.col("cum_n"))
+
     middle = (
         ranked.join(stats.select("device_id", "readings"), "device_id")
-        .where(
-            (F.col("pos") == F.floor((F.col("readings") - 1) / 2))
-            | (F.col("pos") == F.ceil((F.col("readings") - 1) / 2))
-        )
+        .where(holds(F.floor((F.col("readings") - 1) / 2)) | holds(F.ceil((F.col("readings") - 1) / 2)))
         .groupBy("device_id")
         .agg(F.avg("skew").alias("skew_median_s"))
     )
