@@ -103,39 +103,27 @@ def rain_last_hour(readings: DataFrame) -> DataFrame:
     )
 
 
-def _latest(readings: DataFrame) -> DataFrame:
-    order = F.struct("enqueued_at", "sequence_number", "partition_id")
-    cols = ["enqueued_at", "sequence_number", "partition_id", "temp_out", "hum_out",
-            "abs_pres", "wind_avg", "wind_gust", "rain_total"]
-    return readings.groupBy("device_id").agg(F.max_by(F.struct(*cols), order).alias("_l")).select(
-        "device_id", "_l.*"
-    )
-
-
 def live_tiles(readings: DataFrame) -> DataFrame:
     """Latest conditions per device and the rain of the hour before the latest reading.
 
-    The latest reading comes from a partial aggregate; the trailing-hour rain
-    is computed only for it, by joining its device and hour buckets back to
-    the readings.
+    Each device's last arrival time is found first.  Only readings of the hour
+    before it go on to the aggregate that picks the latest one, so the rest of
+    a device's history is neither sorted nor shuffled for it.
     """
-    latest = _latest(readings)
-    lt = F.unix_micros("enqueued_at")
-    probe = latest.select(
-        "device_id", F.col("enqueued_at").alias("_at"),
-        F.explode(F.array(F.floor(lt / F.lit(_HOUR_US)), F.floor(lt / F.lit(_HOUR_US)) - 1)).alias("_bucket"),
-    )
-    recent = readings.where(F.col("rain_total").isNotNull()).select(
-        "device_id", "enqueued_at", "rain_total",
-        F.floor(F.unix_micros("enqueued_at") / F.lit(_HOUR_US)).alias("_bucket"),
-    )
-    window = recent.join(probe, ["device_id", "_bucket"]).where(
-        (F.col("enqueued_at") <= F.col("_at"))
-        & (F.col("enqueued_at") >= F.col("_at") - F.expr("INTERVAL 1 HOUR"))
-    ).groupBy("device_id").agg((F.max("rain_total") - F.min("rain_total")).alias("_range"))
-    return latest.join(window, "device_id", "left").select(
-        "device_id", "enqueued_at", "temp_out", "hum_out", "abs_pres", "wind_avg", "wind_gust",
-        F.when(F.col("rain_total").isNotNull(), F.col("_range")).alias("rain_last_hour"),
+    # Staged, since both steps read it.
+    rows = stage(readings.select("device_id", "enqueued_at", "sequence_number", "partition_id", "temp_out",
+                                 "hum_out", "abs_pres", "wind_avg", "wind_gust", "rain_total"))
+    last = rows.groupBy(F.col("device_id").alias("_device")).agg(F.max("enqueued_at").alias("_at"))
+    recent = rows.join(last, F.col("device_id").eqNullSafe(F.col("_device"))
+                       & (F.col("enqueued_at") >= F.col("_at") - F.expr("INTERVAL 1 HOUR")))
+    shown = ["enqueued_at", "temp_out", "hum_out", "abs_pres", "wind_avg", "wind_gust"]
+    order = F.struct("enqueued_at", "sequence_number", "partition_id")
+    return recent.groupBy("device_id").agg(
+        F.max_by(F.struct(*shown, "rain_total"), order).alias("_latest"),
+        (F.max("rain_total") - F.min("rain_total")).alias("_range"),
+    ).select(
+        "device_id", *[f"_latest.{c}" for c in shown],
+        F.when(F.col("_latest.rain_total").isNotNull(), F.col("_range")).alias("rain_last_hour"),
     )
 
 
