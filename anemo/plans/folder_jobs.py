@@ -25,7 +25,7 @@ from anemo.functions.columns import (
     temperature_alert as _temperature_alert,
     wind_kph as _wind_kph,
 )
-from anemo.operators import quality, rain, readings as rd, scoring, serving, summary
+from anemo.operators import neighbours, quality, rain, readings as rd, scoring, serving, summary
 from anemo.plans import jobs, views
 from anemo.session import configure
 from anemo.sources import archive, hub
@@ -342,6 +342,10 @@ def wind_rose_daily(spark: SparkSession, folder: str) -> DataFrame:
     return quality.wind_rose_daily(_records(spark, folder))
 
 
+def neighbour_check(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbours.neighbour_check(_records(spark, folder), table(spark, folder, "stations"))
+
+
 def rain_events(spark: SparkSession, folder: str) -> DataFrame:
     return rain.rain_events(_records(spark, folder))
 
