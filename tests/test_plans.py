@@ -1,6 +1,7 @@
-"""Plan shape of the hourly summary: one scan, no join, one shuffle."""
+"""Plan shapes: one scan and one shuffle for the hourly summary, narrow filtered scans."""
 
 import os
+import re
 
 from anemo.plans import folder_jobs as fj
 
@@ -20,7 +21,14 @@ def test_hourly_summary_is_one_aggregate(spark, data_dir):
     assert plan.count("Exchange") == 1
 
 
-def test_scan_prunes_columns(spark, data_dir):
-    df = fj.valid_readings(spark, os.path.join(data_dir, "sf0.001")).select("reading_id")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan
+def test_scan_prunes_columns_and_takes_filters(spark, data_dir):
+    # Long enough that the plan names every column and filter.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = plan_text(fj.valid_readings(spark, os.path.join(data_dir, "sf0.001")).select("reading_id"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    filters = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", plan).group(1)
+    columns = re.search(r"ReadSchema: struct<(.*)>", plan).group(1)
+    assert "IsNotNull(temp_out)" in filters and "IsNotNull(rain)" in filters
+    assert "reading_id" in columns and "rec_time" not in columns and "idx" not in columns
