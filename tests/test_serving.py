@@ -115,6 +115,12 @@ def test_rain_model_fit_learns_humidity(spark):
     by_hum = {r.hum_out: r.p for r in scored.groupBy("hum_out").agg(F.avg("rain_probability").alias("p")).collect()}
     assert by_hum[90] > 50 > by_hum[40]
 
+    # On later hours than it was fitted on; half of them are rainy, so a constant guess scores 0.25.
+    cut = base + timedelta(hours=72)
+    fitted = scoring.fit_rain_model(msgs.where(F.col("enqueued_at") < cut), 9, cut)
+    judged = scoring.rain_model_backtest(msgs.where(F.col("enqueued_at") >= cut), fitted).first()
+    assert judged.examples > 100 and judged.brier_score < 0.2
+
 
 def test_rain_probability_uses_version_in_force(spark):
     models = spark.createDataFrame([
