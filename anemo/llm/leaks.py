@@ -8,85 +8,65 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anemo.llm.text import BASES, PUNCTUATION, U, mixed, slices, words
+from anemo.llm.text import PUNCTUATION, Prints, U, mixed, slices, words
 
 #: Words that may differ, as a share of the item's words.
 TOLERANCE = 0.2
-#: Steps of the random walk over a window; it reads half as many words on average.
-STEPS = 24
-#: Hash tables, and positions of the walk that each of them samples.
-TABLES, SAMPLED = 16, 9
-#: Texts are looked up at every STRIDE-th word; items are indexed at every word, so each alignment is met.
-STRIDE = 4
+#: Most words of an item's piece that are looked up in the texts.
+PIECE = 5
 #: Benchmark items looked for in one pass over the texts; more items take more passes.
 ITEMS_AT_ONCE = 20_000
 
 
-def walks(prints: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Sampled keys (one row for each table) of the random walk from each start.
+def pieces(size: int, tolerance: float) -> list[tuple[int, int]]:
+    """Start and length of one piece more than an item of ``size`` words may have edits.
 
-    The walk writes down the word under it and then stays or moves on, as a
-    random bit of that word and step says.  Two texts that differ by few edits
-    fall back into step soon after each, so few positions of their walks
-    differ, and some tables sample none of those.
+    An edit changes one piece at most, so every stretch of text within the
+    tolerance holds one of the pieces unchanged.
     """
-    chosen = np.random.default_rng(7)
-    taken = np.array([np.isin(np.arange(STEPS), chosen.choice(STEPS, SAMPLED, replace=False)) for _ in range(TABLES)])
-    keys = np.repeat(mixed(np.arange(1, TABLES + 1, dtype=U) * BASES[0])[:, None], len(starts), axis=1)
-    padded = np.append(prints, U(0))
-    bits = mixed(padded ^ BASES[1])
-    at, end = starts.copy(), np.minimum(ends, len(prints))
-    for step in range(STEPS):
-        here = np.where(at < end, at, len(prints))
-        word = padded[here]
-        for t in np.flatnonzero(taken[:, step]):
-            keys[t] = (keys[t] ^ word) * BASES[t % 2] + U(step)
-        at = at + ((bits[here] >> U(step)) & U(1)).astype(np.int64)
-    return mixed(keys)
+    cuts = np.linspace(0, size, int(tolerance * size) + 2).astype(int).tolist() if size else []
+    return [(low, min(high - low, PIECE)) for low, high in zip(cuts, cuts[1:]) if high > low]
 
 
 class Index:
-    """Benchmark items by the keys of the walks from each of their words."""
+    """Benchmark items by the fingerprints of their pieces, apart by the pieces' length."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], tolerance: float):
         column = pa.array([text for _, text in items], pa.string())
-        self.ids, self.words = [i for i, _ in items], [np.zeros(0, U)] * len(items)
-        keys, owners, offsets_in = [], [], []
+        self.ids, self.words, self.tolerance = [i for i, _ in items], [np.zeros(0, U)] * len(items), tolerance
+        held = {}
         for first, offsets, data in slices(column):
             _, _, prints, rows = words(offsets, data, PUNCTUATION)
-            bound = np.searchsorted(rows, np.arange(len(offsets)))
+            bound, sums = np.searchsorted(rows, np.arange(len(offsets))), Prints(prints)
             for k in range(len(offsets) - 1):
                 self.words[first + k] = prints[bound[k] : bound[k + 1]]
-            size = np.diff(bound)[rows]
-            at = np.arange(len(rows))
-            # Every start that leaves the walk enough of the item; of a short item, the first ones.
-            inner = at - bound[rows]
-            use = (inner + STEPS // 2 + 2 <= size) | (inner < STRIDE)
-            keys.append(walks(prints, at[use], bound[rows + 1][use]))
-            owners.append(first + rows[use])
-            offsets_in.append(inner[use])
+                cuts = np.array(pieces(len(self.words[first + k]), tolerance), np.int64).reshape(-1, 2)
+                keys = sums.of(bound[k] + cuts[:, 0], bound[k] + cuts.sum(axis=1))
+                for key, (start, length) in zip(keys, cuts.tolist()):
+                    held.setdefault(length, []).append((key, first + k, start))
         self.different = [set(w.tolist()) for w in self.words]
-        self.keys = np.concatenate(keys, axis=1) if keys else np.zeros((TABLES, 0), U)
-        order = np.argsort(self.keys, axis=1, kind="stable")
-        self.keys = np.take_along_axis(self.keys, order, 1)
-        self.owners = np.concatenate(owners)[order] if keys else order
-        self.inner = np.concatenate(offsets_in)[order] if keys else order
-        self.likely = np.zeros((TABLES, 1 << 20), bool)
-        for t in range(TABLES):
-            self.likely[t, (self.keys[t] >> U(44)).astype(np.int64)] = True
+        self.pieces = {}
+        for length, found in held.items():
+            keys, owners, starts = (np.array(x) for x in zip(*found))
+            keys = mixed(keys.astype(U))
+            order = np.argsort(keys, kind="stable")
+            likely = np.zeros(1 << 20, bool)
+            likely[(keys >> U(44)).astype(np.int64)] = True
+            self.pieces[length] = keys[order], owners[order], starts[order], likely
 
     def candidates(self, prints: np.ndarray, rows: np.ndarray, ends: np.ndarray):
-        """Row, item and word where the item would start, for every window that shares a key with an item."""
-        found = set()
-        starts = np.arange(0, len(prints), STRIDE)
-        keys = walks(prints, starts, ends[starts])
-        for t in range(TABLES):
-            for k in np.flatnonzero(self.likely[t, (keys[t] >> U(44)).astype(np.int64)]):
-                low, high = np.searchsorted(self.keys[t], keys[t, k], "left"), np.searchsorted(self.keys[t], keys[t, k], "right")
-                for n in range(low, high):
-                    # Nearby guesses for one place are checked once.
-                    found.add((int(rows[starts[k]]), int(self.owners[t, n]), int(starts[k] - self.inner[t, n]) // 8))
-        return sorted(found)
+        """Row, item and about the eighth word where the item would start, for every piece that occurs in a row."""
+        found, sums = [], Prints(prints)
+        for length, (keys, owners, starts, likely) in self.pieces.items():
+            at = np.arange(max(0, len(prints) - length + 1))
+            here = mixed(sums.of(at, at + length))
+            at = np.flatnonzero(likely[(here >> U(44)).astype(np.int64)] & (at + length <= ends[at]))
+            low, high = (np.searchsorted(keys, here[at], side) for side in ("left", "right"))
+            count = high - low
+            at, n = np.repeat(at, count), np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+            # Nearby guesses for one place are checked once.
+            found.append(np.stack([rows[at], owners[n], (at - starts[n]) // 8]))
+        return np.unique(np.concatenate(found, axis=1), axis=1).T.tolist() if found else []
 
 
 def edits(item: np.ndarray, text: np.ndarray) -> int:
@@ -103,7 +83,8 @@ def leaks(docs: DataFrame, items: DataFrame, tolerance: float = TOLERANCE) -> Da
     """``doc_id``, ``item_id`` and ``n_edits`` for every benchmark item that a document holds.
 
     An item is held if some stretch of the text differs from it by at most
-    ``tolerance`` of its words, compared without case and punctuation.  The
+    ``tolerance`` of its words, compared without case and punctuation; an item
+    too short for one such edit must occur as it is.  All of them are found.  The
     items are a stated query set, compared with all rows in blocks of bounded
     size.  Null or empty texts hold nothing and empty items are never held.
     Repeated rows give repeated results.
@@ -111,29 +92,29 @@ def leaks(docs: DataFrame, items: DataFrame, tolerance: float = TOLERANCE) -> Da
     ids = docs.select("doc_id", F.lower("text").alias("text"))
     schema = f"doc_id {ids.schema['doc_id'].dataType.simpleString()}, item_id long, n_edits int"
     out = ids.sparkSession.createDataFrame([], schema)
-    for index in blocks(items):
-        out = out.unionByName(ids.mapInArrow(lambda batches, index=index: held(batches, index, tolerance), schema))
+    for index in blocks(items, tolerance):
+        out = out.unionByName(ids.mapInArrow(lambda batches, index=index: held(batches, index), schema))
     return out
 
 
-def blocks(items: DataFrame):
+def blocks(items: DataFrame, tolerance: float):
     """Indexes of the items, ``ITEMS_AT_ONCE`` at a time."""
     rows = items.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).filter("text is not null").distinct()
     held = []
     for row in rows.toLocalIterator():
         held.append((row.item_id, row.text))
         if len(held) == ITEMS_AT_ONCE:
-            yield Index(held)
+            yield Index(held, tolerance)
             held = []
     if held:
-        yield Index(held)
+        yield Index(held, tolerance)
 
 
-def held(batches, index: Index, tolerance: float):
+def held(batches, index: Index):
     """Verified leaks of each batch of (id, text)."""
     for batch in batches:
         doc, item, count = [], [], []
-        for (row, k), n in sorted(found_in(batch.column(1), index, tolerance).items()):
+        for (row, k), n in sorted(found_in(batch.column(1), index).items()):
             doc.append(row)
             item.append(index.ids[k])
             count.append(n)
@@ -143,7 +124,7 @@ def held(batches, index: Index, tolerance: float):
         )
 
 
-def found_in(column, index: Index, tolerance: float) -> dict[tuple[int, int], int]:
+def found_in(column, index: Index) -> dict[tuple[int, int], int]:
     """Fewest edits by (row, position of the item), for items within the tolerance."""
     best = {}
     for first, offsets, data in slices(column):
@@ -153,13 +134,13 @@ def found_in(column, index: Index, tolerance: float) -> dict[tuple[int, int], in
         bound = np.searchsorted(rows, np.arange(len(offsets)))
         for row, k, near in index.candidates(prints, rows, bound[rows + 1]):
             words_in = index.words[k]
-            slack = int(tolerance * len(words_in)) + 8
-            low, high = max(bound[row], near * 8 - slack), min(bound[row + 1], near * 8 + len(words_in) + slack + 8)
+            most = int(index.tolerance * len(words_in))
+            low, high = max(bound[row], near * 8 - most), min(bound[row + 1], near * 8 + 8 + len(words_in) + most)
             text = prints[low:high]
             # Each word that the text lacks costs an edit.
-            if len(index.different[k].difference(text.tolist())) <= tolerance * len(words_in):
+            if len(index.different[k].difference(text.tolist())) <= most:
                 n = edits(words_in, text)
-                if n <= tolerance * len(words_in):
+                if n <= most:
                     best[first + row, k] = min(n, best.get((first + row, k), n))
     return best
 
@@ -168,14 +149,14 @@ def without_leaks(docs: DataFrame, items: DataFrame, tolerance: float = TOLERANC
     """The rows of ``docs``, all columns as they are, that hold none of the benchmark items."""
     at = docs.columns.index("text")
     kept = docs
-    for index in blocks(items):
-        kept = kept.mapInArrow(lambda batches, index=index: clean(batches, at, index, tolerance), docs.schema)
+    for index in blocks(items, tolerance):
+        kept = kept.mapInArrow(lambda batches, index=index: clean(batches, at, index), docs.schema)
     return kept
 
 
-def clean(batches, at: int, index: Index, tolerance: float):
+def clean(batches, at: int, index: Index):
     """The rows of each batch without a leak."""
     for batch in batches:
         lowered = pc.utf8_lower(batch.column(at))
-        bad = {row for row, _ in found_in(lowered, index, tolerance)}
+        bad = {row for row, _ in found_in(lowered, index)}
         yield batch.filter(pa.array([k not in bad for k in range(batch.num_rows)], pa.bool_()))

@@ -75,6 +75,31 @@ def test_leaks_found_through_edits_only_where_they_are(spark):
     assert leaks.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_much_edited_items_match_brute_force(spark):
+    rng = random.Random(8)
+    items = [words(rng, n) for n in (3, 5, 8, 10, 15, 17, 24, 40) for _ in range(12)]
+    rows = []
+    for k, item in enumerate(items):
+        copy = item.split()
+        for _ in range((k % 3) * len(copy) // 10 + (k % 4 == 3)):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = rng.choice([["new"], [], [copy[at], "new"]])
+        rows.append((k, f"{words(rng, rng.randrange(60))} {' '.join(copy)} {words(rng, rng.randrange(60))}"))
+
+    def fewest(item, text):
+        line = [0] * (len(text) + 1)
+        for k, word in enumerate(item, 1):
+            above, line = line, [k]
+            for j, other in enumerate(text):
+                line.append(min(above[j] + (word != other), above[j + 1] + 1, line[j] + 1))
+        return min(line)
+
+    want = {(d, k, n) for d, t in rows for k, i in enumerate(items) if (n := fewest(i.split(), t.split())) <= len(i.split()) // 5}
+    assert len({d for d, _, n in want if n}) > 20
+    got = leaks.leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {tuple(r) for r in got.collect()} == want
+
+
 def test_fixed_spans_match_the_plain_patterns():
     email, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
     rng = random.Random(1)
