@@ -20,8 +20,9 @@ SHINGLE, SIMILAR = 5, 0.8
 DEPTH, RECALL = 6, 0.995
 #: Paths are repeated until the target recall: a link at the threshold survives one with SIMILAR ** DEPTH.
 REPEATS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILAR**DEPTH))
-#: Random orders of all shingles; the first shingle of a text in an order is a fair sample of its set.
-ORDERS = 64
+#: Random orders of all shingles, one for each split; the first shingle of a text in an order is a fair sample of its set.
+#: No two splits share an order, or the paths would fail together and miss more links than stated.
+ORDERS = REPEATS * DEPTH
 #: Members of a group that meet others in one task.
 BLOCK = 500
 
@@ -35,16 +36,15 @@ def samples(prints: np.ndarray, first: np.ndarray) -> np.ndarray:
 def paths(sampled: np.ndarray) -> np.ndarray:
     """Where each text ends up on each repeated path (one column for each).
 
-    From the root all texts go together.  At each node the texts there draw
-    the same order and part ways by their least shingle in it.  So texts stay
+    From the root all texts go together.  At each node the texts there take
+    a new order and part ways by their least shingle in it.  So texts stay
     together as often as their shingles are shared, at every step.
     """
     out = np.empty((sampled.shape[1], REPEATS), U)
     for r in range(REPEATS):
         node = np.full(sampled.shape[1], mixed(np.array([r + 1], U) * BASES[0])[0])
-        for _ in range(DEPTH):
-            order = (node % U(ORDERS)).astype(np.int64)
-            node = mixed(node ^ sampled[order, np.arange(len(node))])
+        for order in range(r * DEPTH, (r + 1) * DEPTH):
+            node = mixed(node ^ sampled[order])
         out[:, r] = node
     return out
 

@@ -178,6 +178,15 @@ def test_near_copies_match_brute_force(spark):
     docs = odd(spark, rows)
     got = {r.doc_id: (r.n_links, r.kept) for r in similar.near_copies(docs).collect()}
     assert [got[i][0] for i, _ in rows] == links
+def test_paths_keep_the_stated_share_of_links_at_the_threshold():
+    # Pairs of sets with 8 of 10 shingles in common, none shared with another pair.
+    pairs = 40000
+    held = np.random.default_rng(9).integers(0, 1 << 64, (pairs, 10), np.uint64)
+    sets = np.concatenate([held[:, :9], held[:, 1:]], axis=1).ravel()
+    ends = similar.paths(similar.samples(sets, np.arange(0, len(sets), 9))).reshape(pairs, 2, -1)
+    assert (ends[:, 0] == ends[:, 1]).any(axis=1).mean() >= similar.RECALL
+
+
     assert got[901] == got[902] == got[None] == (0, True)
     once = similar.without_copies(docs)
     assert once.columns == docs.columns and collections.Counter(r.doc_id for r in once.collect())[903] == 1
