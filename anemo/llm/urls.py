@@ -21,6 +21,34 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def page_of(url: Column) -> Column:
+    """The address without scheme and fragment, as ``://host/path?query``; ``://`` if it has no host."""
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
+    return F.coalesce(F.concat(F.lit("://"), host_of(url), rest), F.lit("://"))
+
+
+def resolved(url: Column, target: Column) -> Column:
+    """The address that a link to ``target`` on the page ``url`` leads to, as a browser reads it."""
+    site, path = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1), path_of(url)
+    folder = F.concat(F.regexp_extract(path, r"(?s)^(.*)/", 1), F.lit("/"))
+    full = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
+        .when(F.startswith(target, F.lit("/")), F.concat(site, target))
+        .when(F.startswith(target, F.lit("?")), F.concat(site, path, target))
+        .when(F.startswith(target, F.lit("#")), url)
+        .otherwise(F.concat(site, folder, target))
+    )
+    steps = F.aggregate(
+        F.split(path_of(full), "/"),
+        F.array().cast("array<string>"),
+        lambda held, step: F.when(step == "..", F.slice(held, 1, F.greatest(F.size(held) - 1, F.lit(1)))).when(step == ".", held).otherwise(F.concat(held, F.array(step))),
+    )
+    plain = F.concat(F.array_join(steps, "/"), F.when(path_of(full).rlike(r"/\.\.?$"), "/").otherwise(""))
+    dotted = F.concat(F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)", 1), plain, F.regexp_extract(full, r"(?s)^.*?://[^?#]*(.*)", 1))
+    return F.when(path_of(full).rlike(r"/\.\.?(/|$)"), dotted).otherwise(full)
+
+
 def rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
     """The longest of the ``rules`` (verdict, host, path) that fits, as a struct of its text and verdict.
 
@@ -39,7 +67,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     """Links by which a page names another address as itself: columns ``url``, ``target``.
 
     These are canonical links and immediate redirects in the page's head.
-    Targets may be relative to the page's host.
+    Relative targets are resolved against the page's address.
     """
     html = F.col("html")
     canonical = F.regexp_extract(html, r"""(?is)(<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>)""", 1)
@@ -49,10 +77,8 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.regexp_extract(refresh, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", 1),
     )
     found = pages.filter(html.rlike(r"(?i)canonical|http-equiv")).select("url", F.explode(targets).alias("target"))
-    site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    target = F.when(F.startswith("target", F.lit("//")), F.concat(F.lit("http:"), "target"))
-    target = target.when(F.startswith("target", F.lit("/")), F.concat(site, "target")).otherwise(F.col("target"))
-    return found.filter("target != ''").select("url", target.alias("target"))
+    target = F.regexp_replace("target", "(?i)&amp;", "&")
+    return found.filter("target != ''").select("url", resolved(F.col("url"), target).alias("target"))
 
 
 def judge(pages: DataFrame, rules: list[tuple[str, str, str]], links: DataFrame | None = None) -> DataFrame:
@@ -63,17 +89,18 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]], links: DataFrame
     rule; else it is allowed.  So a block reaches aliases, and an explicit
     allow always stands.  ``links`` has ``url`` and ``target`` (for instance
     a crawler's redirect log); by default they come from the pages' ``html``.
-    Addresses are compared by host and path.  A null address, or one without
-    ``://``, has empty host and path, fits no rule and has no aliases.
+    Rules look at host and path.  Aliases are whole addresses with their query,
+    as it often names the page, but without scheme and fragment.  A null
+    address, or one without ``://``, has empty host and path, fits no rule and
+    has no aliases.
     """
-    links = page_links(pages) if links is None else links
-    node = lambda c: F.concat(host_of(F.col(c)), F.lit("\n"), path_of(F.col(c)))
-    edges = links.select(node("url").alias("a"), node("target").alias("b")).filter("a != b and a != '\n' and b != '\n'")
+    links = page_links(pages) if links is None else links.select("url", resolved(F.col("url"), F.col("target")).alias("target"))
+    edges = links.select(page_of(F.col("url")).alias("a"), page_of(F.col("target")).alias("b")).filter("a != b and a != '://' and b != '://'")
     groups = components(edges)
-    own = rule_for(F.substring_index("id", "\n", 1), F.substring_index("id", "\n", -1), rules)
+    own = rule_for(host_of(F.col("id")), path_of(F.col("id")), rules)
     blocked = groups.withColumn("own", own).filter("own.verdict = 'block'").select("component").distinct()
     aliases = groups.join(blocked, "component").select(F.col("id").alias("node"), F.lit(True).alias("blocked"))
-    judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    judged = judged.withColumn("own", rule_for(F.col("host"), F.col("path"), rules)).withColumn("node", F.concat("host", F.lit("\n"), "path"))
+    judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), page_of(F.col("url")).alias("node"))
+    judged = judged.withColumn("own", rule_for(F.col("host"), F.col("path"), rules))
     verdict = F.coalesce("own.verdict", F.when(F.col("blocked"), "block"), F.lit("allow"))
     return judged.join(aliases, "node", "left").select("page_id", "host", "path", F.col("own.rule").alias("rule"), verdict.alias("verdict"))

@@ -135,6 +135,20 @@ def test_blocks_reach_aliases_but_not_what_is_allowed(spark):
     }
 
 
+def test_a_block_stays_with_its_own_query_and_reaches_relative_aliases(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [
+        (1, "http://shop.org/view?id=1&p=2", link.format("http://bad.net/x")), (2, "http://shop.org/view?id=2", ""), (3, "http://a.org/f/a.html", link.format("b.html")),
+        (4, "http://a.org/f/b.html", link.format("http://bad.net/y")), (5, "http://a.org/f/g/c", link.format("../b.html")), (6, "http://a.org/b.html", ""),
+        (7, "http://shop.org/view", link.format("?id=1&amp;p=2")), (8, "http://a.org/f/d", link.format("#top")), (9, "http://a.org/g", link.format("./f/../f/./b.html#x")),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = [("block", "bad.net", "/")]
+    assert {r.page_id for r in urls.judge(pages, rules).collect() if r.verdict == "block"} == {1, 3, 4, 5, 7, 9}
+    log = spark.createDataFrame([("http://bad.net/f/a", "b"), ("http://a.org/g", "http://bad.net/f/b")], "url string, target string")
+    assert {r.page_id for r in urls.judge(pages, rules, log).collect() if r.verdict == "block"} == {9}
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(k, k + 1) for k in range(1, 9)] + [(20, k) for k in range(21, 30)] + [(5, 5)]
     got = {r.id: r.component for r in graph.components(spark.createDataFrame(pairs, "a long, b long")).collect()}
@@ -164,6 +178,15 @@ def test_packed_pieces_give_the_texts_back(spark):
     assert len({r.sequence_id for r in packed}) == len(packed)
 
 
+def test_paths_keep_the_stated_share_of_links_at_the_threshold():
+    # Pairs of sets with 8 of 10 shingles in common, none shared with another pair.
+    pairs = 40000
+    held = np.random.default_rng(9).integers(0, 1 << 64, (pairs, 10), np.uint64)
+    sets = np.concatenate([held[:, :9], held[:, 1:]], axis=1).ravel()
+    ends = similar.paths(similar.samples(sets, np.arange(0, len(sets), 9))).reshape(pairs, 2, -1)
+    assert (ends[:, 0] == ends[:, 1]).any(axis=1).mean() >= similar.RECALL
+
+
 def test_near_copies_match_brute_force(spark):
     rng = random.Random(6)
     base, rows = words(rng, 200), []
@@ -178,15 +201,6 @@ def test_near_copies_match_brute_force(spark):
     docs = odd(spark, rows)
     got = {r.doc_id: (r.n_links, r.kept) for r in similar.near_copies(docs).collect()}
     assert [got[i][0] for i, _ in rows] == links
-def test_paths_keep_the_stated_share_of_links_at_the_threshold():
-    # Pairs of sets with 8 of 10 shingles in common, none shared with another pair.
-    pairs = 40000
-    held = np.random.default_rng(9).integers(0, 1 << 64, (pairs, 10), np.uint64)
-    sets = np.concatenate([held[:, :9], held[:, 1:]], axis=1).ravel()
-    ends = similar.paths(similar.samples(sets, np.arange(0, len(sets), 9))).reshape(pairs, 2, -1)
-    assert (ends[:, 0] == ends[:, 1]).any(axis=1).mean() >= similar.RECALL
-
-
     assert got[901] == got[902] == got[None] == (0, True)
     once = similar.without_copies(docs)
     assert once.columns == docs.columns and collections.Counter(r.doc_id for r in once.collect())[903] == 1
