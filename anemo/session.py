@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,12 @@ def materialize(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+#: Folders that ``stage`` made and that are still there, by name.
+_STAGED: dict[str, str] = {}
+#: Names of the tables staged since ``settled`` was entered, within the same thread.
+_PASSES: ContextVar[list[str] | None] = ContextVar("passes", default=None)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -57,6 +65,38 @@ def stage(df: DataFrame) -> DataFrame:
     lost executor costs one reread instead of the whole lineage.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/anemo-stage-{uuid.uuid4().hex}"
+    name = f"anemo-stage-{uuid.uuid4().hex}"
+    path = _STAGED[name] = f"{checkpoint_root(spark)}/{name}"
+    if (passes := _PASSES.get()) is not None:
+        passes.append(name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, names: Iterable[str]) -> None:
+    for name in names:
+        if folder := _STAGED.pop(name, None):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the staged tables that ``df`` reads; nothing that builds on them can run afterwards."""
+    _remove(df.sparkSession, {file.rsplit("/", 2)[-2] for file in df.inputFiles()})
+
+
+def settled(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``make()`` returns, then remove the tables that were staged on the way to it.
+
+    So a job leaves one table in the shared folder, however many passes it took.
+    """
+    passes: list[str] = []
+    outer = _PASSES.set(passes)
+    try:
+        try:
+            rows = make()
+        finally:
+            _PASSES.reset(outer)
+        return stage(rows)
+    finally:
+        _remove(spark, passes)
