@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from anemo.llm import leaks, packing, private, quality, repeats, sharding, similar, toxicity, urls, vectors
+from anemo.llm import articles, centroids, divergence, leaks, packing, private, quality, repeats, sharding, similar, toxicity, urls, vectors
 from anemo.sources.tables import table
 
 #: Shards that the corpus is dealt out to.
@@ -69,3 +69,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good each document's text is, by the labelled ones most like it."""
     docs = table(spark, folder, "documents")
     return quality.score(docs, quality.fit(docs, table(spark, folder, "labels")))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, to find odd or mislabelled ones."""
+    return divergence.divergence(table(spark, folder, "documents"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return articles.extract(table(spark, folder, "pages"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, for sampling by topic."""
+    return centroids.clusters(table(spark, folder, "embeddings"))
