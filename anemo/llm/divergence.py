@@ -31,7 +31,7 @@ SCALE = 1_000_000_000
 #: Bits of the map of frequent words, 8 MB whatever the size of the corpus.  More words only let more rare ones through.
 MAP_BITS = 1 << 26
 #: Words that a task counts before it hands them on, and pairs of counts that it compares at once.
-HELD_WORDS, HELD_PAIRS = 1 << 20, 1 << 20
+HELD_WORDS, HELD_PAIRS = 1 << 18, 1 << 18
 
 #: What each byte means within a word: A-Z as a-z, bytes of letters beyond ASCII as they are, 0 for all that parts words.
 LETTER = np.array([b if b >= 128 or chr(b).isalpha() else 0 for b in bytes(range(256)).lower()], np.uint8)
@@ -66,7 +66,7 @@ def often(batches):
 
     for batch in batches:
         lang = hashes(batch.column(0))
-        for first, offsets, data in slices(batch.column(2)):
+        for first, offsets, data in slices(batch.column(2).cast(pa.large_binary())):
             _, _, prints, row = words(offsets, LETTER[data], APART)
             held.append(summed(mixed(prints + lang[first + row]), np.ones(len(row), np.int64)))
             size += len(held[-1][0])
@@ -81,13 +81,13 @@ def word_counts(batches, bits: np.ndarray):
     """Occurrences of each frequent word, and texts that hold it, by language and source, as far as one task sees them."""
     held, keys = [], ["lang", "source", "word"]
 
-    def out():
+    def merged():
         table = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
-        return table.rename_columns({"n_sum": "n", "docs_sum": "docs"}).select([*keys, "n", "docs"]).to_batches()
+        return table.rename_columns({"n_sum": "n", "docs_sum": "docs"}).select([*keys, "n", "docs"])
 
     for batch in batches:
         lang = hashes(batch.column(0))
-        for first, offsets, data in slices(batch.column(2), 4 << 20):
+        for first, offsets, data in slices(batch.column(2).cast(pa.large_binary())):
             data = LETTER[data]
             start, end, prints, row = words(offsets, data, APART)
             at = mixed(prints + lang[first + row]) % U(MAP_BITS)
@@ -98,11 +98,12 @@ def word_counts(batches, bits: np.ndarray):
             rows = each["row"].combine_chunks()
             each = pa.table({"lang": batch.column(0).take(rows), "source": batch.column(1).take(rows), "word": each["word"], "n": each["count_all"]})
             held.append(each.group_by(keys, use_threads=False).aggregate([("n", "sum"), ("n", "count")]).rename_columns({"n_sum": "n", "n_count": "docs"}))
-        if sum(t.num_rows for t in held) > HELD_WORDS:
-            yield from out()
-            held.clear()
+            if sum(t.num_rows for t in held) > HELD_WORDS:
+                held = [merged()]
+                if held[0].num_rows > HELD_WORDS // 2:
+                    yield from held.pop().to_batches()
     if held:
-        yield from out()
+        yield from merged().to_batches()
 
 
 def frequent(rows: DataFrame) -> np.ndarray:

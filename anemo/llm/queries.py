@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from anemo.llm import articles, centroids, divergence, leaks, packing, private, quality, repeats, sharding, similar, toxicity, urls, vectors
+from anemo.session import limit_batches
 from anemo.sources.tables import table
 
 #: Shards that the corpus is dealt out to.
@@ -73,7 +74,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language are apart in their words, to find odd or mislabelled ones."""
-    return divergence.divergence(table(spark, folder, "documents"))
+    return divergence.divergence(table(limit_batches(spark), folder, "documents"))
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ class Lexicon(dict):
         self.stems = stems
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 500_000:
+        if len(self) > 50_000:
             self.clear()
         known = [self.stems.get(word[:n] + "*", 0.0) for n in STEM_LENGTHS if len(word) >= n]
         self[word] = weight = max([self.stems.get(word, 0.0), *known])
