@@ -22,6 +22,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+#: Most bytes of rows that Spark hands to a Python worker at once.
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> SparkSession:
+    """Hand rows to Python workers in batches of at most 4 MB, however long their texts are.
+
+    By default a batch holds ten thousand rows, which for whole documents is
+    more than a worker beside a busy executor has room for.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
 
