@@ -130,9 +130,8 @@ def missing_hours(records: DataFrame) -> DataFrame:
     hours are sorted (one row per device-hour) and the hours between
     neighbours, before the first and after the last are generated.
     """
-    hours = records.where(F.col("enqueued_at").isNotNull()).select(
-        "device_id", F.date_trunc("hour", "enqueued_at").alias("h")
-    ).distinct()
+    seen = records.select("device_id", F.date_trunc("hour", "enqueued_at").alias("h")).distinct()
+    hours = seen.where(F.col("h").isNotNull())
     # The span comes from the same distinct device-hours, so the subqueries
     # share its exchange instead of reading the records again.
     span_start = hours.select(F.min("h")).scalar()
@@ -148,7 +147,10 @@ def missing_hours(records: DataFrame) -> DataFrame:
     )
     inner = gaps.select("device_id", "_from", "_to")
     tail = gaps.where("_last").select("device_id", (F.col("h") + one).alias("_from"), span_end.alias("_to"))
-    ranges = inner.unionByName(tail).where(F.col("_from") <= F.col("_to"))
+    # Devices whose records all lack an enqueue time miss every hour.
+    undated = seen.groupBy("device_id").agg(F.max("h").alias("h")).where(F.col("h").isNull())
+    undated = undated.select("device_id", span_start.alias("_from"), span_end.alias("_to"))
+    ranges = inner.unionByName(tail).unionByName(undated).where(F.col("_from") <= F.col("_to"))
     return ranges.select("device_id", F.explode(F.sequence("_from", "_to", one)).alias("hour_start"))
 
 

@@ -64,6 +64,29 @@ def hourly_summary(messages: DataFrame, extra_keys: Sequence[str] = ()) -> DataF
     return out.withColumnRenamed("device_id", "deviceID").select(*extra_keys, *HOURLY_COLUMNS)
 
 
+def partial_hours(messages: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """What hourly rows are made of, per device, UTC enqueue hour and ``extra_keys``, for :func:`merge_hours` to put together."""
+    ranges = {"rain": "rain_total", "temp": "temp_out", "hum": "hum_out", "pres": "abs_pres"}
+    return _with_hour(messages).groupBy(*extra_keys, "device_id", "enq_utctime").agg(
+        F.max("rec_time").alias("rec_time"), F.max("wind_gust").alias("gust"),
+        *[F.min(c).alias(f"{name}_low") for name, c in ranges.items()],
+        *[F.max(c).alias(f"{name}_high") for name, c in ranges.items()],
+        F.sum(tenths("wind_avg")).alias("wind_tenths"), F.count("wind_avg").alias("wind_readings"),
+    )
+
+
+def merge_hours(partials: DataFrame, *more: Column) -> DataFrame:
+    """The hourly rows, as in :func:`hourly_summary`, of partial ones; ``more`` are further aggregates over these."""
+    rain = F.round(F.max("rain_high") - F.min("rain_low"), 1).try_cast("decimal(10,1)")
+    return partials.groupBy(F.col("device_id").alias("deviceID"), "enq_utctime").agg(
+        hour_ending_local(F.max("rec_time")).alias("rec_datetime"), rain.alias("rainfall_hour"),
+        F.min("temp_low").alias("temp_min"), F.max("temp_high").alias("temp_max"), F.max("gust").alias("wind_gust_max"),
+        half_up_mean(F.sum("wind_tenths"), F.sum("wind_readings")).alias("wind_avg"),
+        F.min("hum_low").alias("humidity_min"), F.max("hum_high").alias("humidity_max"),
+        F.min("pres_low").alias("air_pressure_min"), F.max("pres_high").alias("air_pressure_max"), *more,
+    )
+
+
 def rainfall(messages: DataFrame) -> DataFrame:
     """Range of the cumulative rain counter per device and UTC enqueue hour."""
     return _with_hour(messages).groupBy("device_id", "enq_utctime").agg(_rainfall())

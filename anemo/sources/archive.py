@@ -12,6 +12,7 @@ schema, so no inference pass runs over the JSON.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from anemo.functions.columns import marker_seq, message_marker
 from anemo.schemas import ARCHIVE_LINE, ARCHIVE_RECORD, MESSAGE_COLUMNS, MESSAGE_MEASURES
+from anemo.session import stage
 from anemo.sources.records import PARSED, is_reading, local_time, text_problem, utc_time, with_parsed
 
 # Folder part of an archive path in either layout, e.g. 2026/03/31/23 or
@@ -41,6 +43,8 @@ def folder_hour(path: Column | str) -> Column:
 
 def _relative(file_path: Column, root: str) -> Column:
     # Path of a file relative to the root it was listed under.
+    # Spark reports addresses, in which blanks and other characters are encoded; a plus sign stands for itself.
+    file_path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     anchor = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
     anchor = "/" + anchor.strip("/") + "/"
     pos = F.locate(anchor, file_path)
@@ -75,7 +79,8 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None,
         F.min("_ord").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     wf = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(wf), F.lit(0))).drop("_n")
+    # Written first, so that the planner sees how small it is and leaves the text where it lies.
+    blocks = stage(blocks.withColumn("_before", F.coalesce(F.sum("_n").over(wf), F.lit(0))).drop("_n"))
     return base.join(blocks, ["_file", "_block"]).select(
         rel.alias("path"),
         (F.col("_before") + F.col("_ord") - F.col("_first") + 1).cast("long").alias("line_no"),
@@ -83,6 +88,25 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None,
     )
 
 
+def list_files(spark: SparkSession, root: str, within: str = "") -> DataFrame:
+    """``path``, relative to ``root``, of every file below it, or below the folder or glob ``within``; none is opened."""
+    folder = f"{root.rstrip('/')}/{within.strip('/')}".rstrip("/")
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], "path string")
+        raise
+    return files.select(_relative(F.col("_metadata.file_path"), root).alias("path"))
+
+
+def read_files(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """``(path, line)`` rows of the files at ``paths``, relative to ``root``."""
+    escaped = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+    text = spark.read.text([f"{root.rstrip('/')}/{path}" for path in escaped])
+    return text.select(_relative(F.col("_metadata.file_path"), root).alias("path"), F.col("value").alias("line"))
+
+
 def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed messages from archive lines; non-record lines yield nothing.
 

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from anemo.operators import summary
+from anemo.operators import quality, summary
 from anemo.plans import jobs
 from anemo.schemas import ARCHIVE_LINE
 from anemo.sources import archive
@@ -216,3 +216,22 @@ def test_compaction_merges_formats_and_files(spark, tmp_dir):
         (datetime(2018, 7, 12, 1), 98, 2), (datetime(2018, 7, 12, 1), 99, 1)]
     bad = spark.read.parquet(runs[0][1]).collect()
     assert [(r.path, r.line_no, r.reason) for r in bad] == [("rawdata/2018/07/12/04/0_c.json", 2, "malformed")]
+
+
+def test_files_keep_their_names_and_texts_stay_in_place(spark, tmp_dir):
+    folder = f"{tmp_dir}/my root/2018/07/12/01"
+    os.makedirs(folder)
+    for name in ("m 1+é%20.json", "b.json"):
+        with open(f"{folder}/{name}", "w") as out:
+            out.write("\n".join(["", record(*HOUR[0]), record(*HOUR[1])]))
+    read = archive.read_archive(spark, f"{tmp_dir}/my root")
+    assert sorted((r.source_file, r.line_no) for r in read.collect()) == [(f"2018/07/12/01/{n}", k) for n in ("b.json", "m 1+é%20.json") for k in (2, 3)]
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_devices_without_enqueue_times_miss_every_hour(spark):
+    undated = json.dumps({"rec_time": "2018-07-12T01:00:00", "IoTHub": {"ConnectionDeviceId": "ws-9"}})
+    late = record(7, "03:10:00", "03:10:00", 1.0, 80, 1013.0, 1.0, 1.0, 1.0)
+    missing = quality.missing_hours(archive.parse_records(lines(spark, [undated, record(*HOUR[0]), late]))).collect()
+    assert sorted((r.device_id, r.hour_start.hour) for r in missing) == [("ws-0", 2), ("ws-9", 1), ("ws-9", 2), ("ws-9", 3)]
