@@ -40,18 +40,20 @@ def shard_table(shards: list[str], size: int = TABLE_SIZE) -> list[int]:
     return owner
 
 
-def slot_of(df: DataFrame, key: str, size: int) -> Column:
-    """The slot of a row: by its key, or by all its columns where the key is null, so that such rows spread."""
-    plain = [F.to_json(F.struct(F.col(f"`{c}`"))) for c in df.columns]
-    return F.pmod(F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(*plain)), F.lit(size)).cast("int")
-
-
 def place(df: DataFrame, key: str, shards: list[str], size: int = TABLE_SIZE) -> DataFrame:
     """``key``, ``slot`` and ``shard`` of every row.
 
-    Equal keys share a shard.  Rows without a key spread by their other
-    columns.  Empty tables give empty results; other columns are not read
-    unless the key can be null.  One broadcast join, no shuffle.
+    Equal keys share a shard, so repeated rows do too.  Rows without a key
+    spread by their other columns.  Empty tables give empty results.  The
+    length of texts does not matter: only the key column is read, apart from
+    the rows that have no key.  One broadcast join, no shuffle.
     """
     table = df.sparkSession.createDataFrame([(k, shards[n]) for k, n in enumerate(shard_table(shards, size))], "slot int, shard string")
-    return df.select(F.col(key), slot_of(df, key, size).alias("slot")).join(F.broadcast(table), "slot").select(key, "slot", "shard")
+
+    def slots(rows: DataFrame, *by: Column | str) -> DataFrame:
+        return rows.select(F.col(key), F.pmod(F.xxhash64(*by), F.lit(size)).cast("int").alias("slot"))
+
+    keyed = slots(df.where(F.col(key).isNotNull()), key)
+    # JSON, since maps cannot be hashed.
+    others = slots(df.where(F.col(key).isNull()), *[F.to_json(F.struct(F.col(f"`{c}`"))) for c in df.columns])
+    return keyed.union(others).join(F.broadcast(table), "slot").select(key, "slot", "shard")

@@ -38,6 +38,18 @@ def test_shard_table_is_even_and_steady():
 def test_every_row_gets_a_shard(spark):
     placed = sharding.place(odd(spark), "doc_id", ["a", "b", "c"], 101).collect()
     assert len(placed) == 5 and all(r.shard in "abc" for r in placed)
+    assert len({r.shard for r in placed if r.doc_id == 903}) == 1
+    assert sharding.place(odd(spark).limit(0), "doc_id", ["a"], 101).count() == 0
+
+
+def test_placement_reads_texts_only_of_rows_without_a_key(spark, tmp_dir):
+    odd(spark, [(1, "long " * 300_000)]).write.parquet(f"{tmp_dir}/docs")
+    placed = sharding.place(spark.read.parquet(f"{tmp_dir}/docs"), "doc_id", ["a", "b"], 101)
+    assert placed.count() == 6
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    with_text = [line for line in scans if "text:" in line.partition("ReadSchema")[2]]
+    assert len(scans) > len(with_text) and all("IsNull(doc_id)" in line for line in with_text)
 
 
 def test_repeats_match_brute_force(spark):
