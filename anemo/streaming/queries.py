@@ -10,17 +10,17 @@ adding rows twice.
 from __future__ import annotations
 
 import hashlib
-import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from anemo.functions.columns import hour_ending_local
 from anemo.operators.scoring import rain_probability
@@ -72,103 +72,90 @@ def start_archive(readings: DataFrame, root: str, checkpoint: str, available_now
 # Live tiles ----------------------------------------------------------------
 
 TILE_FIELDS = ["enqueued_at", "temp_out", "hum_out", "abs_pres", "wind_avg", "wind_gust", "rain_last_hour"]
+#: Shares that a device's readings are dealt out to, so that a busy device's stream is spread over tasks.
+TILE_SHARES = 8
 
-TILE_SCHEMA = T.StructType([
-    T.StructField("device_id", T.StringType()),
-    T.StructField("enqueued_at", T.TimestampType()),
-    T.StructField("temp_out", T.DoubleType()),
-    T.StructField("hum_out", T.LongType()),
-    T.StructField("abs_pres", T.DoubleType()),
-    T.StructField("wind_avg", T.DoubleType()),
-    T.StructField("wind_gust", T.DoubleType()),
-    T.StructField("rain_last_hour", T.DoubleType()),
-])
-
-# Per device: the latest reading's order key and values, and the rain
-# counter readings of the hour before it as JSON [[t_us, rain], ...].
-TILE_STATE = T.StructType([
+# What each share of a device keeps: its latest reading, and the rain counter of the hour before as two staircases.
+# ``lows`` holds the readings that no later one undercuts, ``highs`` those that no later one exceeds, as times and values.
+_LATEST = [
     T.StructField("t", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("part", T.LongType()),
+    T.StructField("sequence_number", T.LongType()),
+    T.StructField("partition_id", T.LongType()),
     T.StructField("temp_out", T.DoubleType()),
     T.StructField("hum_out", T.LongType()),
     T.StructField("abs_pres", T.DoubleType()),
     T.StructField("wind_avg", T.DoubleType()),
     T.StructField("wind_gust", T.DoubleType()),
     T.StructField("rain_total", T.DoubleType()),
-    T.StructField("recent", T.StringType()),
-])
+]
+_STAIRS = [
+    T.StructField("low_t", T.ArrayType(T.LongType())),
+    T.StructField("lows", T.ArrayType(T.DoubleType())),
+    T.StructField("high_t", T.ArrayType(T.LongType())),
+    T.StructField("highs", T.ArrayType(T.DoubleType())),
+]
+TILE_STATE = T.StructType(_LATEST + _STAIRS)
+TILE_SCHEMA = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("share", T.IntegerType()), *TILE_STATE])
 
 _HOUR_US = 3_600_000_000
 
 
-def _float(v):
-    return None if v is None or pd.isna(v) else float(v)
+def _stairs(t: np.ndarray, values: np.ndarray, since: int) -> tuple[list, list]:
+    """The readings from ``since`` on that are lower than all later ones, by time."""
+    order = np.lexsort((-values, t))
+    t, values = t[order], values[order]
+    later = np.r_[np.minimum.accumulate(values[::-1])[::-1][1:], np.inf]
+    kept = (values < later) & (t >= since)
+    return t[kept].tolist(), values[kept].tolist()
 
 
-def _int(v):
-    return None if v is None or pd.isna(v) else int(v)
+class TileKeeper(StatefulProcessor):
+    """Keeps the tile of one share of a device.
 
+    An older reading never replaces the latest, but still counts towards the
+    rain of its hour.  The counter mostly rises, so the staircases have a step
+    for each value it took and not for each reading.
+    """
 
-def _update_tile(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new readings of one device into its tile state.
-
-    Only the latest reading and the rain readings of the hour before it are
-    kept, so the state stays bounded however long the device reports.  An
-    older reading never replaces the latest, but one inside the latest
-    reading's hour still counts towards its rain.
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.tile = handle.getValueState("tile", TILE_STATE)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        names = [f.name for f in _LATEST]
+        whole = {f.name for f in _LATEST if isinstance(f.dataType, T.LongType)}
+        held = self.tile.get()
+        latest, stairs = (tuple(held[:9]), held[9:]) if held else (None, ([], [], [], []))
+        for batch in rows:
+            last = batch.sort_values(names[:3]).iloc[-1]
+            last = tuple(None if pd.isna(last[c]) else int(last[c]) if c in whole else float(last[c]) for c in names)
+            latest = last if latest is None else max(latest, last, key=lambda tile: tile[:3])
+            rain = batch[batch["rain_total"].notna()]
+            t, values = rain["t"].to_numpy(np.int64), rain["rain_total"].to_numpy(float)
+            low_t, lows, high_t, highs = stairs
+            since = latest[0] - _HOUR_US
+            low_t, lows = _stairs(np.array([*low_t, *t], np.int64), np.array([*lows, *values]), since)
+            high_t, highs = _stairs(np.array([*high_t, *t], np.int64), -np.array([*highs, *values]), since)
+            stairs = (low_t, lows, high_t, [-v for v in highs])
+        if latest:
+            self.tile.update((*latest, *stairs))
+            row = dict(zip(TILE_SCHEMA.fieldNames(), ([v] for v in (*key, *latest, *stairs))))
+            yield pd.DataFrame(row).astype({"hum_out": "Int64"})
+
+    def close(self) -> None:
+        pass
+
+
+def live_tiles_stream(readings: DataFrame, shares: int = TILE_SHARES) -> DataFrame:
+    """Latest conditions of each share of a device, updated as readings arrive (update output mode).
+
+    :func:`current_tiles` puts the shares together.
     """
-    if state.exists:
-        (t, seq, part, temp, hum, pres, wavg, gust, rain, recent) = state.get
-        latest = {"t": t, "seq": seq, "part": part, "temp_out": temp, "hum_out": hum, "abs_pres": pres,
-                  "wind_avg": wavg, "wind_gust": gust, "rain_total": rain}
-        window = [tuple(x) for x in json.loads(recent)]
-    else:
-        latest, window = None, []
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        order = pdf.sort_values(["t", "sequence_number", "partition_id"])
-        last = order.iloc[-1]
-        cand = (int(last["t"]), int(last["sequence_number"]), int(last["partition_id"]))
-        if latest is None or cand > (latest["t"], latest["seq"], latest["part"]):
-            latest = {"t": cand[0], "seq": cand[1], "part": cand[2],
-                      "temp_out": _float(last["temp_out"]), "hum_out": _int(last["hum_out"]),
-                      "abs_pres": _float(last["abs_pres"]), "wind_avg": _float(last["wind_avg"]),
-                      "wind_gust": _float(last["wind_gust"]), "rain_total": _float(last["rain_total"])}
-        rained = pdf[pdf["rain_total"].notna()]
-        window.extend(zip(rained["t"].astype("int64").tolist(), rained["rain_total"].astype(float).tolist()))
-        lo = latest["t"] - _HOUR_US
-        window = [w for w in window if lo <= w[0] <= latest["t"]]
-    if latest is None:
-        return
-    rains = [r for _, r in window]
-    rain_hour = (max(rains) - min(rains)) if (rains and latest["rain_total"] is not None) else None
-    state.update((latest["t"], latest["seq"], latest["part"], latest["temp_out"], latest["hum_out"],
-                  latest["abs_pres"], latest["wind_avg"], latest["wind_gust"], latest["rain_total"],
-                  json.dumps(window)))
-    hum = latest["hum_out"]
-    yield pd.DataFrame({
-        "device_id": [key[0]],
-        "enqueued_at": [pd.Timestamp(latest["t"], unit="us", tz="UTC")],
-        "temp_out": [latest["temp_out"]],
-        "hum_out": pd.array([None if hum is None else int(hum)], dtype="Int64"),
-        "abs_pres": [latest["abs_pres"]],
-        "wind_avg": [latest["wind_avg"]],
-        "wind_gust": [latest["wind_gust"]],
-        "rain_last_hour": [rain_hour],
-    })
-
-
-def live_tiles_stream(readings: DataFrame) -> DataFrame:
-    """Latest conditions per device, updated as readings arrive (update output mode)."""
     slim = readings.select(
-        "device_id", F.unix_micros("enqueued_at").alias("t"), "sequence_number", "partition_id",
+        "device_id", F.pmod(F.xxhash64("partition_id", "sequence_number"), F.lit(shares)).cast("int").alias("share"),
+        F.unix_micros("enqueued_at").alias("t"), "sequence_number", F.col("partition_id").cast("long").alias("partition_id"),
         "temp_out", "hum_out", "abs_pres", "wind_avg", "wind_gust", "rain_total",
     )
-    return slim.groupBy("device_id").applyInPandasWithState(
-        _update_tile, TILE_SCHEMA, TILE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    return slim.groupBy("device_id", "share").transformWithStateInPandas(TileKeeper(), TILE_SCHEMA, "Update", "None")
 
 
 def _batch_folder_writer(path: str, checkpoint: str):
@@ -184,21 +171,42 @@ def _batch_folder_writer(path: str, checkpoint: str):
     return write
 
 
+#: Keyed state of the live tiles needs this store.
+_STORE = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def start_live_tiles(readings: DataFrame, updates_path: str, checkpoint: str,
                      available_now: bool = False) -> StreamingQuery:
     """Write tile updates per micro-batch; :func:`current_tiles` reads the current tiles."""
     writer = (live_tiles_stream(readings).writeStream.outputMode("update")
               .foreachBatch(_batch_folder_writer(updates_path, checkpoint)).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    conf, (name, store) = readings.sparkSession.conf, _STORE
+    before = conf.get(name, None)
+    conf.set(name, store)
+    try:
+        # A query keeps the settings that it started with.
+        return _trigger(writer, available_now).start()
+    finally:
+        conf.set(name, before) if before else conf.unset(name)
 
 
 def current_tiles(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The newest update of every device's tile."""
-    updates = spark.read.parquet(updates_path)
-    latest = updates.groupBy("device_id").agg(
-        F.max_by(F.struct(*TILE_FIELDS), F.struct("enqueued_at", "batch_id")).alias("_t")
+    """Every device's tile from the newest update of each of its shares."""
+    columns = [c for c in TILE_SCHEMA.fieldNames() if c not in ("device_id", "share")]
+    # A share's latest reading never gets older, but later batches may add rain to its hour.
+    newest = F.struct("t", "sequence_number", "partition_id", "batch_id")
+    shares = spark.read.parquet(updates_path).groupBy("device_id", "share").agg(F.max_by(F.struct(*columns), newest).alias("s"))
+    tiles = shares.groupBy("device_id").agg(F.max(F.struct(*[f"s.{c}" for c in columns[:9]])).alias("d"), F.collect_list("s").alias("all"))
+
+    def within_hour(times: str, values: str) -> Column:
+        steps = F.flatten(F.transform("all", lambda s: F.arrays_zip(s[times].alias("t"), s[values].alias("v"))))
+        return F.transform(F.filter(steps, lambda x: x["t"] >= F.col("d.t") - _HOUR_US), lambda x: x["v"])
+
+    rain = F.array_max(within_hour("high_t", "highs")) - F.array_min(within_hour("low_t", "lows"))
+    return tiles.select(
+        "device_id", F.timestamp_micros("d.t").alias("enqueued_at"), *[f"d.{c}" for c in TILE_FIELDS[1:-1]],
+        F.when(F.col("d.rain_total").isNotNull(), rain).alias("rain_last_hour"),
     )
-    return latest.select("device_id", "_t.*")
 
 
 # Windows -------------------------------------------------------------------

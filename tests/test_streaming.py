@@ -1,13 +1,14 @@
 """Continuous queries over made-up deliveries landed as files, checked against batch."""
 
 import os
+import random
 import time
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from rows import T0, envelope, envelope_frame
-from anemo.operators import summary
+from anemo.operators import serving, summary
 from anemo.sources import hub
 from anemo.sources.sinks import read_back_archive
 from anemo.streaming import queries as sq
@@ -132,6 +133,31 @@ def test_live_tiles_ignore_older_late_reading(spark, tmp_dir):
     assert tiles["ws-9"].rain_last_hour == 0.0
 
 
+def test_live_tiles_equal_the_batch_report(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    rng = random.Random(4)
+    rows, rain = [], 100.0
+    for n in range(400):
+        # The counter rises, and now and then starts again from a low value.
+        rain = rng.choice([0.0, 3.0]) if rng.random() < 0.02 else round(rain + rng.choice([0, 0, 0.3]), 1)
+        device = "busy" if rng.random() < 0.8 else f"ws-{rng.randrange(4)}"
+        rows.append(envelope(device=device, n=n, at=T0 + timedelta(seconds=37 * n), seqno=n, temp=float(n % 30), rain=rain))
+    late = sorted(rows, key=lambda r: (rows.index(r) // 100 + (rng.random() < 0.2), rng.random()))
+    for k in range(0, 400, 100):
+        land(spark, landing, late[k : k + 100])
+    out, ck = os.path.join(tmp_dir, "tiles"), os.path.join(tmp_dir, "ck")
+    readings = hub.decode_messages(sq.read_envelopes(spark, landing, max_files_per_trigger=1))
+    sq.start_live_tiles(readings, out, ck, available_now=True).awaitTermination()
+    batch = serving.live_tiles(hub.decode_messages(envelope_frame(spark, rows)))
+    tiles = sq.current_tiles(spark, out)
+    assert rows_of(tiles, tiles.columns) == rows_of(batch, tiles.columns)
+    # Several tasks share the busy device, and none keeps every reading.
+    shares = spark.read.parquet(out).where("device_id = 'busy'")
+    assert shares.select("share").distinct().count() == sq.TILE_SHARES
+    assert shares.agg(F.max(F.size("lows") + F.size("highs"))).first()[0] < 60
+
+
 def test_scoring_stream_writes_each_batch_once(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     os.makedirs(landing)
