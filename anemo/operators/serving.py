@@ -19,6 +19,7 @@ from anemo.session import stage
 _HOUR_US = 3_600_000_000
 _MINUTE_US = 60_000_000
 PERIODS = ("hour", "day", "week", "month")
+CHART_MEASURES = ("temp_out", "abs_pres", "wind_gust")
 
 
 def rollup(hourly: DataFrame, period: str) -> DataFrame:
@@ -149,6 +150,54 @@ def chart_downsample(readings: DataFrame, minutes: int = 10) -> DataFrame:
     )
 
 
+def chart_peaks(readings: DataFrame, minutes: int = 30, measures: tuple[str, ...] = CHART_MEASURES) -> DataFrame:
+    """The points that a long line chart needs to show every peak.
+
+    Per device, measure and epoch-aligned interval these are the first and the
+    last reading, the lowest and the highest.  Of equal values the earliest is
+    taken.  All measures come from one aggregate, so a busy device's readings
+    are reduced before they are shuffled.
+    """
+    sec = F.lit(int(minutes) * 60)
+    order = ["enqueued_at", "sequence_number", "partition_id"]
+
+    def kept(measure: str) -> Column:
+        value = F.col(measure).alias("value")
+        point = F.struct(*order, value)
+        held = lambda x: F.when(F.col(measure).isNotNull(), x)
+        lowest = F.min(held(F.struct(F.col(measure).alias("by"), point.alias("point"))))
+        highest = F.min(held(F.struct((-F.col(measure)).alias("by"), point.alias("point"))))
+        points = F.array(F.min(held(point)), F.max(held(point)), lowest["point"], highest["point"])
+        return F.transform(F.array_distinct(F.array_compact(points)), lambda p: F.struct(F.lit(measure).alias("measure"), p.alias("point")))
+
+    peaks = readings.groupBy("device_id", F.floor(F.unix_seconds("enqueued_at") / sec)).agg(F.concat(*[kept(m) for m in measures]).alias("kept"))
+    return peaks.select("device_id", F.explode("kept").alias("k")).select(
+        "device_id", "k.measure", "k.point.enqueued_at", "k.point.partition_id", "k.point.sequence_number", "k.point.value"
+    )
+
+
+def serving_audit(serving: DataFrame, summary: DataFrame) -> DataFrame:
+    """Device hours whose serving rows differ from the summary of the archive.
+
+    ``finding`` is ``unbacked`` (no records behind the rows), ``missing``,
+    ``wrong`` (no row is right), ``mixed`` (some are) or ``repeated``.
+    ``stored`` counts an hour's rows and ``matching`` the right ones.  Both
+    tables go through one aggregate instead of a join, which counts repeats
+    before they are shuffled.
+    """
+    held = serving.select(*HOURLY_COLUMNS, F.lit(1).alias("held"), F.lit(0).alias("right"))
+    right = summary.select(*HOURLY_COLUMNS, F.lit(0).alias("held"), F.lit(1).alias("right"))
+    rows = held.unionByName(right).groupBy(*HOURLY_COLUMNS).agg(F.sum("held").alias("held"), F.max("right").alias("right"))
+    hours = rows.groupBy("deviceID", "enq_utctime").agg(
+        F.sum("held").alias("stored"), F.sum(F.col("held") * F.col("right")).alias("matching"), F.max("right").alias("backed")
+    )
+    finding = (
+        F.when(F.col("backed") == 0, "unbacked").when(F.col("stored") == 0, "missing").when(F.col("matching") == 0, "wrong")
+        .when(F.col("matching") < F.col("stored"), "mixed").when(F.col("stored") > 1, "repeated")
+    )
+    return hours.select("deviceID", "enq_utctime", finding.alias("finding"), "stored", "matching").where(F.col("finding").isNotNull())
+
+
 def new_hours(summary: DataFrame, serving: DataFrame) -> DataFrame:
     """Summary rows whose (deviceID, enq_utctime) the serving table does not hold yet."""
     held = serving.select("deviceID", "enq_utctime").distinct()

@@ -25,9 +25,9 @@ from anemo.functions.columns import (
     temperature_alert as _temperature_alert,
     wind_kph as _wind_kph,
 )
-from anemo.operators import neighbours, quality, rain, readings as rd, scoring, serving, summary
+from anemo.operators import climate, neighbours, quality, rain, readings as rd, scoring, serving, summary
 from anemo.plans import jobs, views
-from anemo.session import configure
+from anemo.session import configure, stage
 from anemo.sources import archive, hub
 from anemo.sources.tables import table
 
@@ -242,6 +242,11 @@ def chart_downsample(spark: SparkSession, folder: str, minutes: int = 10) -> Dat
     return serving.chart_downsample(_readings(spark, folder, *cols), minutes)
 
 
+def chart_peaks(spark: SparkSession, folder: str, minutes: int = 30) -> DataFrame:
+    """Few points per device for long charts, but every peak."""
+    return serving.chart_peaks(_readings(spark, folder, "device_id", "enqueued_at", *serving.CHART_MEASURES), minutes)
+
+
 def temperature_alert_episodes(spark: SparkSession, folder: str, threshold: float = 40.0) -> DataFrame:
     cols = ["device_id", "enqueued_at", "temp_out"]
     return quality.temperature_alert_episodes(_readings(spark, folder, *cols), threshold)
@@ -350,6 +355,16 @@ def rain_events(spark: SparkSession, folder: str) -> DataFrame:
     return rain.rain_events(_records(spark, folder))
 
 
+def rain_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """All rain of every device by local hour, also what fell between two hours' readings."""
+    return rain.rain_by_hour(_records(spark, folder))
+
+
+def period_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature percentiles of days, weeks and months, from hourly results that are stored first."""
+    return climate.period_temperature_quantiles(stage(climate.temperature_hours(_records(spark, folder))))
+
+
 def rain_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.rain_model_backtest(_records(spark, folder), table(spark, folder, "rain_model"))
 
@@ -393,6 +408,11 @@ def serving_merge(spark: SparkSession, folder: str) -> DataFrame:
     return serving.merge_serving(_serving(spark, folder), hourly_summary(spark, folder))
 
 
+def serving_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of the serving table that are missing, repeated, wrong or without records in the archive."""
+    return serving.serving_audit(_serving(spark, folder), hourly_summary(spark, folder))
+
+
 def backfill_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly rows of the whole archive that the serving table does not hold yet."""
     return serving.new_hours(hourly_summary(spark, folder), _serving(spark, folder))
