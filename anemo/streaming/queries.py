@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from anemo.functions.columns import hour_ending_local
+from anemo.operators.presence import SILENT_HOURS, signs_of_life, silent_spells, stretches
 from anemo.operators.scoring import rain_probability
 from anemo.operators.summary import summary_aggregates
 from anemo.schemas import ENVELOPE, HOURLY_COLUMNS
@@ -209,6 +210,30 @@ def current_tiles(spark: SparkSession, updates_path: str) -> DataFrame:
     )
 
 
+# Outages -------------------------------------------------------------------
+
+def start_presence(envelopes: DataFrame, path: str, checkpoint: str, hours: float = SILENT_HOURS,
+                   available_now: bool = False) -> StreamingQuery:
+    """Keep when each device was heard of; :func:`current_outages` reads its silent spells.
+
+    A micro-batch adds one row for each stretch of a device's messages.  There
+    is no state to lose, and messages may come in any order and repeatedly.
+    """
+    write = _batch_folder_writer(path, checkpoint)
+    writer = envelopes.select("device_id", "enqueued_at").writeStream.foreachBatch(
+        lambda batch, number: write(stretches(signs_of_life(batch), hours), number)
+    ).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def current_outages(spark: SparkSession, path: str, hours: float = SILENT_HOURS) -> DataFrame:
+    """Silent spells of every device up to now, those still lasting included, with a null end.
+
+    ``hours`` may be more than what :func:`start_presence` was given, but not less.
+    """
+    return silent_spells(spark.read.parquet(path), hours)
+
+
 # Windows -------------------------------------------------------------------
 
 def rain_windows_stream(readings: DataFrame, slide: str = "5 minutes", delay: str = DEFAULT_DELAY) -> DataFrame:

@@ -158,6 +158,36 @@ def test_live_tiles_equal_the_batch_report(spark, tmp_dir):
     assert shares.agg(F.max(F.size("lows") + F.size("highs"))).first()[0] < 60
 
 
+def test_outages_are_reported_while_they_last_and_only_once(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    out, ck = os.path.join(tmp_dir, "presence"), os.path.join(tmp_dir, "ck")
+    at = lambda hours: T0 + timedelta(hours=hours)
+    heard = []
+
+    def outages(*signs):
+        rows = [envelope(device=device, n=k, at=at(hours), seqno=len(heard) + k) for k, (device, hours) in enumerate(signs)]
+        heard.extend(signs)
+        land(spark, landing, rows)
+        sq.start_presence(sq.read_envelopes(spark, landing, max_files_per_trigger=1), out, ck, available_now=True).awaitTermination()
+        found = sorted(tuple(r) for r in sq.current_outages(spark, out).select(
+            "device_id", *[F.round((F.unix_micros(c) - F.unix_micros(F.lit(T0))) / 3.6e9, 3) for c in ("silent_from", "silent_until")]).collect())
+        want = []
+        for device in {d for d, _ in heard}:
+            times = sorted({h for d, h in heard if d == device})
+            want += [(device, a, b) for a, b in zip(times, times[1:]) if b - a >= 2]
+            want += [(device, times[-1], None)] * (max(h for _, h in heard) - times[-1] >= 2)
+        assert found == sorted(want)
+        return found
+
+    assert outages(("a", 0.0), ("b", 0.0), ("b", 1.5), ("b", 2.0)) == [("a", 0.0, None)]
+    # Silences of exactly two hours count; a's ends here.
+    assert outages(("a", 4.0), ("b", 3.999), ("a", 4.0)) == [("a", 0.0, 4.0)]
+    # A message that arrives late splits a silence that was reported, and then fills it.
+    assert outages(("a", 2.0), ("c", 9.0)) == [("a", 0.0, 2.0), ("a", 2.0, 4.0), ("a", 4.0, None), ("b", 3.999, None)]
+    assert outages(("a", 1.0), ("a", 3.0)) == [("a", 4.0, None), ("b", 3.999, None)]
+
+
 def test_scoring_stream_writes_each_batch_once(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     os.makedirs(landing)
