@@ -38,26 +38,43 @@ def best_fit(sizes: list[int], costs: dict[int, float] = COSTS) -> list[tuple[in
 
     Longest first, each item goes to the open bin that it leaves with the
     least room.  Where none fits, a bin opens of the length that costs least
-    for each byte it can still receive.  In the end each bin shrinks to the
-    shortest length that holds its contents.
+    for each byte it will get, judged by filling it from the items still to
+    come.  In the end each bin shrinks to the shortest length that holds its
+    contents.  The same is done with bins that open at one length wherever it
+    fits, and the cheapest of these packings is taken.  So having several
+    lengths never costs more than using the best one alone.
     """
     lengths = sorted(costs)
     order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    left, bins, rooms = sum(sizes), [], []
-    for i in order:
-        at = bisect_left(rooms, (sizes[i], -1))
-        if at < len(rooms):
-            room, k = rooms.pop(at)
-        else:
-            room = min((n for n in lengths if n >= sizes[i]), key=lambda n: (costs[n] / max(1, min(n, left)), n))
-            k = len(bins)
-            bins.append([])
-        bins[k].append(i)
-        left -= sizes[i]
-        if room > sizes[i]:
-            insort(rooms, (room - sizes[i], k))
-    used = [sum(sizes[i] for i in held) for held in bins]
-    return [(next(n for n in lengths if n >= u), held) for u, held in zip(used, bins)]
+    falling = [-sizes[i] for i in order]
+
+    def filled(at: int, length: int) -> int:
+        """Bytes that a bin opened for the item at ``at`` gets, if it takes the longest fitting item each time."""
+        room = length
+        while at < len(falling):
+            room += falling[at]
+            at = bisect_left(falling, -room, at + 1)
+        return length - room
+
+    def by_cost(at: int) -> int:
+        return min((n for n in lengths if n >= -falling[at]), key=lambda n: (costs[n] / filled(at, n), n))
+
+    def packed(opened) -> list[tuple[int, list[int]]]:
+        bins, rooms = [], []
+        for at, i in enumerate(order):
+            fit = bisect_left(rooms, (sizes[i], -1))
+            if fit < len(rooms):
+                room, k = rooms.pop(fit)
+            else:
+                room, k = opened(at), len(bins)
+                bins.append([])
+            bins[k].append(i)
+            if room > sizes[i]:
+                insort(rooms, (room - sizes[i], k))
+        return [(lengths[bisect_left(lengths, sum(sizes[i] for i in held))], held) for held in bins]
+
+    ways = [by_cost, *(lambda at, n=n: lengths[bisect_left(lengths, max(n, -falling[at]))] for n in lengths)]
+    return min(map(packed, ways), key=lambda bins: sum(costs[n] for n, _ in bins))
 
 
 def pack(docs: DataFrame, costs: dict[int, float] = COSTS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -66,7 +83,8 @@ def pack(docs: DataFrame, costs: dict[int, float] = COSTS, block_bytes: int = BL
     Reads ``doc_id`` and ``text``.  A piece names its document and its byte
     range there and carries the text; a document's pieces, in order, give its
     text back.  Null and empty texts need no room and are left out; repeated
-    rows are packed as often as they occur, and a null id stays null.  Every
+    rows are packed as often as they occur, and a null id stays null.  An empty
+    table gives no sequences.  Texts of equal length are taken in table order.  Every
     partition packs its own rows in blocks of bounded size, without a shuffle,
     so memory does not grow and a lost task is simply run again.
     """

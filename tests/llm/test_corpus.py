@@ -190,6 +190,46 @@ def test_packed_pieces_give_the_texts_back(spark):
     assert len({r.sequence_id for r in packed}) == len(packed)
 
 
+def cost(bins, costs=packing.COSTS):
+    return sum(costs[n] for n, _ in bins)
+
+
+def test_several_lengths_cost_no_more_than_the_best_one_and_mostly_less():
+    rng = random.Random(8)
+    mixes = [[1500] * 2000, [5000] * 300 + [900] * 900, [rng.randrange(1, 16385) for _ in range(900)],
+             [int(min(16384, rng.lognormvariate(7, 1))) for _ in range(3000)], [16384, 1]]
+    cheaper = []
+    for sizes in mixes:
+        bins = packing.best_fit(sizes)
+        assert sorted(i for _, held in bins for i in held) == list(range(len(sizes)))
+        assert all(sum(sizes[i] for i in held) <= n for n, held in bins)
+        alone = min(cost(packing.best_fit(sizes, {n: c})) for n, c in packing.COSTS.items() if n >= max(sizes))
+        assert cost(bins) <= alone
+        cheaper.append(cost(bins) < 0.97 * alone)
+    # One length suits the first two mixes and the last; texts of all lengths need several.
+    assert cheaper == [False, False, True, True, False]
+    # Five of these texts fill 92 % of the third length; a shorter one each would be 73 % full.
+    assert collections.Counter(n for n, _ in packing.best_fit(mixes[0])) == {8192: 400}
+
+
+def test_small_packings_are_near_the_cheapest():
+    rng, costs = random.Random(2), {10: 11.0, 20: 20.0, 40: 44.0}
+
+    def cheapest(left, bins=()):
+        if not left:
+            return sum(min(c for n, c in costs.items() if n >= b) for b in bins)
+        fits = [k for k, b in enumerate(bins) if b + left[0] <= 40]
+        return min(cheapest(left[1:], (*bins[:k], bins[k] + left[0], *bins[k + 1 :])) if k in fits else cheapest(left[1:], (*bins, left[0]))
+                   for k in [*fits, len(bins)])
+
+    ratios = []
+    for _ in range(150):
+        sizes = [rng.randrange(1, 30) for _ in range(rng.randrange(1, 8))]
+        ratios.append(cost(packing.best_fit(sizes, costs), costs) / cheapest(sizes))
+    assert 1 <= min(ratios) and max(ratios) <= 1.25 and sum(ratios) / len(ratios) <= 1.03
+    assert packing.best_fit([]) == []
+
+
 def test_paths_keep_the_stated_share_of_links_at_the_threshold():
     # Pairs of sets with 8 of 10 shingles in common, none shared with another pair.
     pairs = 40000
