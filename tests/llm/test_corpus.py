@@ -206,8 +206,8 @@ def test_several_lengths_cost_no_more_than_the_best_one_and_mostly_less():
         alone = min(cost(packing.best_fit(sizes, {n: c})) for n, c in packing.COSTS.items() if n >= max(sizes))
         assert cost(bins) <= alone
         cheaper.append(cost(bins) < 0.97 * alone)
-    # One length suits the first two mixes and the last; texts of all lengths need several.
-    assert cheaper == [False, False, True, True, False]
+    # One length suits the first three mixes; many short texts beside few long ones need several.
+    assert cheaper == [False, False, False, True, True]
     # Five of these texts fill 92 % of the third length; a shorter one each would be 73 % full.
     assert collections.Counter(n for n, _ in packing.best_fit(mixes[0])) == {8192: 400}
 
