@@ -23,12 +23,17 @@ KINDS = np.full(256, 6, np.int64)
 for _kind, _held in enumerate(["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".,;:?'\"-()"]):
     KINDS[[ord(c) for c in _held]] = _kind
 KINDS[128:] = 7
-#: Runs of three kinds; words equal to the word before; to the one before that; word lengths; text lengths.
-TERMS = 512 + 2 + 16 + 16
+#: Terms that words are spread over by their fingerprints.
+WORD_TERMS = 1021
+#: Runs of three kinds; words equal to the word before; to the one before that; word lengths; text lengths; words.
+STYLE_TERMS = 512 + 2 + 16 + 16
+TERMS = STYLE_TERMS + WORD_TERMS
+#: Texts whose terms are held in memory at once.
+BLOCK = 1024
 
 
 def counts(column) -> np.ndarray:
-    """How often each term of writing style occurs in each text of an Arrow column."""
+    """How often each term of wording and writing style occurs in each text of an Arrow column."""
     out = np.zeros((len(column), TERMS), np.float32)
     for first, offsets, data in slices(column):
         n = len(offsets) - 1
@@ -45,6 +50,8 @@ def counts(column) -> np.ndarray:
                 out[first : first + n, 511 + back] = np.bincount(at[back:][again], minlength=n)
             codes = at * 16 + np.minimum(ends - starts, 15)
             out[first : first + n, 514:530] = np.bincount(codes, minlength=n * 16).reshape(n, 16)
+            codes = at * WORD_TERMS + (prints % np.uint64(WORD_TERMS)).astype(np.int64)
+            out[first : first + n, STYLE_TERMS:] = np.bincount(codes, minlength=n * WORD_TERMS).reshape(n, WORD_TERMS)
         out[np.arange(first, first + n), 530 + np.minimum(np.log2(size + 1), 15).astype(int)] = 1
     return out
 
@@ -65,17 +72,16 @@ class Voters:
         x = x @ self.topics
         return (x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
-    def score(self, column, block: int = 512) -> np.ndarray:
+    def score(self, column) -> np.ndarray:
         """Share of label 1 among the nearest voters, weighted by how much closer they are than the last of them."""
-        vectors = self.project(counts(column))
-        out = np.zeros(len(vectors))
+        out = np.zeros(len(column))
         k = min(NEIGHBOURS, len(self.labels) - 1)
-        for low in range(0, len(vectors), block):
-            cosine = vectors[low : low + block] @ self.vectors.T
+        for low in range(0, len(column), BLOCK):
+            cosine = self.project(counts(column.slice(low, BLOCK))) @ self.vectors.T
             near = np.argpartition(-cosine, k, axis=1)[:, : k + 1]
             held = np.take_along_axis(cosine, near, 1).astype(float)
             weight = held - held.min(axis=1, keepdims=True) + 1e-4
-            out[low : low + block] = (weight * self.labels[near]).sum(1) / weight.sum(1)
+            out[low : low + BLOCK] = (weight * self.labels[near]).sum(1) / weight.sum(1)
         return np.clip(out, 0.0, 1.0)
 
 
@@ -107,8 +113,9 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = MAX_VOTERS) -> Voters |
 def score(docs: DataFrame, voters: Voters | None, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every row.
 
-    Every text is compared with every voter.  A null text counts as empty.
-    Without voters all scores are 0.5.
+    Every text is compared with every voter, whole however long it is.  A null
+    text counts as empty.  Repeated rows get equal scores, and an empty table
+    gives no rows.  Without voters all scores are 0.5.
     """
     ids = docs.select("doc_id", "text")
 

@@ -177,6 +177,17 @@ def test_classifiers_on_held_out_rows(spark, data_dir, module, label):
     assert module.score(odd(spark), module.fit(docs.limit(0), labels.limit(0))).count() == 5
 
 
+def test_quality_goes_by_words_and_not_only_by_their_shape(spark):
+    rng = random.Random(12)
+    # Made-up words of equal length, so that good and bad texts differ in wording alone.
+    kinds = [["".join(rng.choices("abcdefgh", k=6)) for _ in range(60)] for _ in range(2)]
+    rows = [(i, " ".join(rng.choices(kinds[i % 2], k=40))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, quality int")
+    scored = quality.score(docs, quality.fit(docs, labels)).where("held_out").collect()
+    assert len(scored) > 100 and np.mean([(r.score > 0.5) == r.doc_id % 2 for r in scored]) > 0.95
+
+
 def test_packed_pieces_give_the_texts_back(spark):
     rng = random.Random(4)
     rows = [(k, "é" * 30000 if k == 3 else words(rng, rng.randrange(900))) for k in range(60)]
