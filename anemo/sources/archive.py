@@ -22,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from anemo.functions.columns import marker_seq, message_marker
 from anemo.schemas import ARCHIVE_LINE, ARCHIVE_RECORD, MESSAGE_COLUMNS, MESSAGE_MEASURES
 from anemo.session import stage
-from anemo.sources.records import PARSED, is_reading, local_time, text_problem, utc_time, with_parsed
+from anemo.sources.records import PARSED, is_reading, local_time, utc_time, with_parsed, with_problem
 
 # Folder part of an archive path in either layout, e.g. 2026/03/31/23 or
 # year=2026/month=03/day=31/hour=23, just before the file name.
@@ -141,8 +141,8 @@ def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Archive lines that are not records, with the reason."""
-    reason = text_problem(F.col("line"), "blank")
-    return lines.select("path", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    found = with_problem(lines, F.col("line"), "blank").where(F.col("reason").isNotNull())
+    return found.select("path", "line_no", "reason")
 
 
 def _empty_lines(spark: SparkSession) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from anemo.functions.columns import marker_seq, message_marker
 from anemo.schemas import BODY, MESSAGE_MEASURES
-from anemo.sources.records import PARSED, is_reading, local_time, text_problem, with_parsed
+from anemo.sources.records import PARSED, is_reading, local_time, with_parsed, with_problem
 
 ALERT_PROPERTY = "temperatureAlert"
 
@@ -48,9 +48,7 @@ def decode_messages(envelopes: DataFrame, keep_body: bool = False) -> DataFrame:
 
 def bad_messages(envelopes: DataFrame) -> DataFrame:
     """Envelope rows whose body is not a reading, unchanged, with the reason."""
-    return envelopes.withColumn("reason", text_problem(F.col("body"), "empty")).where(
-        F.col("reason").isNotNull()
-    )
+    return with_problem(envelopes, F.col("body"), "empty").where(F.col("reason").isNotNull())
 
 
 def hub_bad_messages(envelopes: DataFrame) -> DataFrame:

@@ -46,9 +46,9 @@ def with_parsed(df, text: Column, schema) -> "DataFrame":
     return df.select("*", F.explode(F.array(F.from_json(text, schema))).alias(PARSED))
 
 
-def text_problem(text: Column, blank_label: str) -> Column:
-    """Why a text is not a reading, or null when it is one."""
-    keys = _keys(text)
+def text_problem(text: Column, blank_label: str, keys: Column | None = None) -> Column:
+    """Why a text is not a reading, or null when it is one; ``keys`` are its keys if they are known."""
+    keys = _keys(text) if keys is None else keys
     return (
         F.when(is_blank(text), F.lit(blank_label))
         .when(keys.isNull(), F.lit("malformed"))
@@ -56,6 +56,16 @@ def text_problem(text: Column, blank_label: str) -> Column:
     )
 
 
+def with_problem(df, text: Column, blank_label: str) -> "DataFrame":
+    """Add :func:`text_problem` as ``reason``.
+
+    The keys come out of a one-element ``explode``, as in :func:`with_parsed`,
+    so that a text is scanned for them once and not for every reason.
+    """
+    found = df.select("*", F.explode(F.array(_keys(text))).alias("_keys"))
+    return found.withColumn("reason", text_problem(text, blank_label, F.col("_keys"))).drop("_keys")
+
+
 def local_time(text: Column) -> Column:
     """Wall-clock text read as a timestamp_ntz, null when it does not parse."""
     return text.try_cast(T.TimestampNTZType())

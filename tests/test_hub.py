@@ -78,3 +78,13 @@ def test_only_one_complete_object_is_a_reading(spark):
     rows = [(0, good), (1, good + " junk"), (2, good + good), (3, good + "}"), (4, f" {good} "), (5, f"{good},{good}")]
     df = spark.createDataFrame(rows, "n int, body string").select("n", text_problem(F.col("body"), "empty").alias("problem"))
     assert {r.n: r.problem for r in df.collect()} == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: None, 5: "malformed"}
+
+
+def test_bodies_are_scanned_for_keys_once(spark):
+    import contextlib
+    import io
+
+    env = spark.createDataFrame([(1, "{}")], "sequence_number int, body string")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        hub.bad_messages(env).explain()
+    assert plan.getvalue().count("jsonObjectKeys") + plan.getvalue().count("json_object_keys") == 1
